@@ -51,7 +51,7 @@ def whole_number(c: Column) -> Column:
 
 def real_date(c: Column) -> Column:
     """A real calendar date written yyyy-mm-dd; NULL for anything else."""
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def present(payload: Column, name: str) -> Column:

@@ -105,3 +105,9 @@ def query_param(query_string: Column, name: str) -> Column:
     hits = F.filter(pairs, lambda p: F.substring_index(p, "=", 1) == name)
     last = F.element_at(hits, -1)
     return F.when(F.size(hits) > 0, percent_decode(F.regexp_extract(last, "^[^=]*=(.*)$", 1), True))
+
+
+def decode_requests_job(spark, root: str) -> DataFrame:
+    from stallworks.sources.tables import Tables
+
+    return decode_requests(Tables(spark, root).request_log)
