@@ -52,6 +52,32 @@ def _form_payload(body: Column) -> tuple[Column, Column]:
     return F.when(~bad, F.map_from_entries(_last_value_per_key(kv))), bad
 
 
+_JSON_KINDS = [("STRING", "string"), ("BOOLEAN", "boolean"), ("ARRAY", "array"), ("OBJECT", "object")]
+
+
+def json_kind(schema: Column) -> Column:
+    """'string', 'number', 'boolean', 'array' or 'object' from a variant schema name."""
+    out = F.when(F.lit(False), F.lit(None).cast("string"))
+    for prefix, kind in _JSON_KINDS:
+        out = out.when(schema.startswith(prefix), F.lit(kind))
+    return out.otherwise(F.lit("number"))
+
+
+def body_types(body: Column, content_type: Column) -> Column:
+    """The JSON type of every non-null body field; every form field is text."""
+    is_form = F.coalesce(F.lower(content_type).startswith(FORM), F.lit(False))
+    as_variant = F.from_json(body, "map<string,variant>")
+    kinds = F.map_filter(
+        F.transform_values(as_variant, lambda k, v: F.when(~F.is_variant_null(v), json_kind(F.schema_of_variant(v)))),
+        lambda k, v: v.isNotNull(),
+    )
+    kinds = F.map_from_entries(_last_value_per_key(F.map_entries(kinds)))
+    form_payload, _ = _form_payload(body)
+    form_kinds = F.transform_values(form_payload, lambda k, v: F.lit("string"))
+    empty = F.create_map().cast("map<string,string>")
+    return F.when(body.isNull(), empty).when(is_form, form_kinds).otherwise(kinds)
+
+
 def decode_body(body: Column, content_type: Column) -> tuple[Column, Column]:
     """(payload, malformed) for a raw body and its content type."""
     is_form = F.coalesce(F.lower(content_type).startswith(FORM), F.lit(False))
@@ -84,6 +110,7 @@ def decode(log: DataFrame) -> DataFrame:
         "query_string",
         payload.alias("payload"),
         malformed.alias("malformed"),
+        body_types(F.col("body"), F.col("content_type")).alias("types"),
     )
 
 
