@@ -46,7 +46,7 @@ def user_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """Look up every caller id in the request log and every email sent in
     sign-up and profile requests."""
     t = Tables(spark, root)
-    ids = distinct_log(t.request_log).select(whole_number(F.col("user_id")).alias("id"))
+    ids = distinct_log(t.request_log, None, ["user_id"]).select(whole_number(F.col("user_id")).alias("id"))
     emails = requests(t.request_log, ACCOUNT_ROUTES).select(F.element_at("payload", F.lit("email")).alias("e"))
     return user_lookup(t.accounts, ids, emails)
 
@@ -153,7 +153,7 @@ def caller_stalls(accounts: DataFrame) -> DataFrame:
 
 def authorize_requests(log: DataFrame, accounts: DataFrame, cart_items: DataFrame, products: DataFrame) -> DataFrame:
     """Allowed, forbidden, not found or unauthenticated, per cart-line and menu-item request."""
-    req = distinct_log(log, CART_LINE_ROUTES + MENU_ITEM_ROUTES).select(
+    req = distinct_log(log, CART_LINE_ROUTES + MENU_ITEM_ROUTES, ["seq", "route", "user_id", "path_param"]).select(
         "seq", "route", "user_id", whole_number(F.col("path_param")).alias("target_id")
     )
     is_cart = F.col("route").isin(CART_LINE_ROUTES)

@@ -18,7 +18,7 @@ VALIDATE_ROUTE = "GET /api/promos/validate/:code"
 
 
 def promo_attempts(log: DataFrame) -> DataFrame:
-    r = distinct_log(log, [VALIDATE_ROUTE])
+    r = distinct_log(log, [VALIDATE_ROUTE], ["seq", "path_param"])
     code = F.upper(js_trim(percent_decode(F.col("path_param"), False)))
     return r.select("seq", code.alias("code"))
 

@@ -16,7 +16,7 @@ from stallworks.functions.rules import AS_OF, DELIVERY_FEE, MIN_ORDER
 from stallworks.operators.ranking import rank_within
 from stallworks.plans.compliance import agreement_counts, latest_grades
 from stallworks.plans.engagement import stall_ratings
-from stallworks.sources.requests import decode_body, distinct_log
+from stallworks.sources.requests import distinct_log, malformed_flag
 from stallworks.sources.tables import Tables
 
 REVENUE = "decimal(20,2)"
@@ -271,7 +271,7 @@ def request_outcome_summary(log: DataFrame) -> DataFrame:
         F.first("body", ignorenulls=True).alias("body"),
         F.first("content_type", ignorenulls=True).alias("content_type"),
     )
-    _, malformed = decode_body(F.col("body"), F.col("content_type"))
+    malformed = malformed_flag(F.col("body"), F.col("content_type"))
     g = per_seq.groupBy("route", F.to_date("received_at").alias("day")).agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("requests"),
@@ -290,7 +290,7 @@ ADD_ROUTE, QUOTE_ROUTE, CHECKOUT_ROUTE = "POST /api/cart", "GET /api/orders/quot
 
 
 def cart_conversion(log: DataFrame) -> DataFrame:
-    r = distinct_log(log, [ADD_ROUTE, QUOTE_ROUTE, CHECKOUT_ROUTE]).where(F.col("user_id").isNotNull())
+    r = distinct_log(log, [ADD_ROUTE, QUOTE_ROUTE, CHECKOUT_ROUTE], ["seq", "user_id", "route"]).where(F.col("user_id").isNotNull())
     is_add, is_quote, is_co = (F.col("route") == x for x in (ADD_ROUTE, QUOTE_ROUTE, CHECKOUT_ROUTE))
     g = r.groupBy("user_id").agg(
         F.count(F.when(is_add, 1)).alias("adds"),
@@ -334,7 +334,7 @@ def late_arrivals(log: DataFrame, block: int = LATE_BLOCK) -> DataFrame:
     of seq numbers (parallel windows), plus the maximum over all earlier
     blocks, taken from a table of one row per block.
     """
-    r = distinct_log(log).select("seq", "route", "received_at", F.floor(F.col("seq") / block).alias("blk"))
+    r = distinct_log(log, None, ["seq", "route", "received_at"]).select("seq", "route", "received_at", F.floor(F.col("seq") / block).alias("blk"))
     per_block = r.groupBy("blk").agg(F.max("received_at").alias("bmax"))
     earlier = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("blk", F.max("bmax").over(earlier).alias("before"))
@@ -411,7 +411,7 @@ def approx_order_total_quantiles_job(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_daily_active_users(log: DataFrame) -> DataFrame:
-    r = distinct_log(log.where(F.col("user_id").isNotNull()).select("seq", "user_id", "received_at"))
+    r = distinct_log(log.where(F.col("user_id").isNotNull()), None, ["seq", "user_id", "received_at"])
     per_day = r.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("user_id", USER_SKETCH_RSD).alias("users_est"),

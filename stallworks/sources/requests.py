@@ -23,33 +23,47 @@ def percent_decode(c: Column, plus_is_space: bool) -> Column:
     return F.coalesce(F.try_url_decode(src), c)
 
 
-def _last_value_per_key(entries: Column) -> Column:
-    """Keep, for each key, the last of its entries."""
-    return F.filter(
+def last_value_map(entries: Column) -> Column:
+    """A map from key/value entries in which a repeated key keeps its last
+    value.  The entries are read once (a fold), so the expression stays
+    linear in its input however the optimizer inlines it."""
+    empty = F.create_map().cast("map<string,string>")
+    return F.aggregate(
         entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]),
+        empty,
+        lambda acc, e: F.map_concat(
+            F.map_filter(acc, lambda k, v: k != e["key"]), F.create_map(e["key"], e["value"])
+        ),
     )
 
 
-def _json_payload(body: Column) -> tuple[Column, Column]:
-    parsed = F.from_json(body, "map<string,string>")
-    entries = _last_value_per_key(F.map_entries(F.map_filter(parsed, lambda k, v: v.isNotNull())))
-    # A JSON object body must end with its closing brace; trailing text is an error.
-    ok = parsed.isNotNull() & F.regexp_replace(body, r"\s+$", "").endswith("}")
-    return F.when(ok, F.map_from_entries(entries)), ~ok
+def _is_form(content_type: Column) -> Column:
+    return F.coalesce(F.lower(content_type).startswith(FORM), F.lit(False))
+
+
+def _json_ok(body: Column) -> Column:
+    # A JSON object body must parse and end with its closing brace; trailing text is an error.
+    return F.from_json(body, "map<string,string>").isNotNull() & F.regexp_replace(body, r"\s+$", "").endswith("}")
+
+
+def _form_ok(body: Column) -> Column:
+    return ~F.exists(F.split(body, "&"), lambda p: ~p.contains("="))
 
 
-def _form_payload(body: Column) -> tuple[Column, Column]:
-    pairs = F.split(body, "&")
-    bad = F.exists(pairs, lambda p: ~p.contains("="))
-    kv = F.transform(
-        pairs,
+def malformed_flag(body: Column, content_type: Column) -> Column:
+    """True when a body is present but is not one JSON object (JSON
+    content) or has a pair without '=' (form content)."""
+    return F.when(body.isNull(), F.lit(False)).when(_is_form(content_type), ~_form_ok(body)).otherwise(~_json_ok(body))
+
+
+def _form_pairs(body: Column) -> Column:
+    return F.transform(
+        F.split(body, "&"),
         lambda p: F.struct(
             percent_decode(F.substring_index(p, "=", 1), True).alias("key"),
             percent_decode(F.regexp_extract(p, "^[^=]*=(.*)$", 1), True).alias("value"),
         ),
     )
-    return F.when(~bad, F.map_from_entries(_last_value_per_key(kv))), bad
 
 
 _JSON_KINDS = [("STRING", "string"), ("BOOLEAN", "boolean"), ("ARRAY", "array"), ("OBJECT", "object")]
@@ -63,60 +77,78 @@ def json_kind(schema: Column) -> Column:
     return out.otherwise(F.lit("number"))
 
 
-def body_types(body: Column, content_type: Column) -> Column:
-    """The JSON type of every non-null body field; every form field is text."""
-    is_form = F.coalesce(F.lower(content_type).startswith(FORM), F.lit(False))
-    as_variant = F.from_json(body, "map<string,variant>")
-    kinds = F.map_filter(
-        F.transform_values(as_variant, lambda k, v: F.when(~F.is_variant_null(v), json_kind(F.schema_of_variant(v)))),
-        lambda k, v: v.isNotNull(),
+def with_payload(df: DataFrame, types: bool = True) -> DataFrame:
+    """Add ``payload`` (field -> text), ``malformed`` and, optionally,
+    ``types`` (field -> JSON type) decoded from ``body`` and ``content_type``.
+
+    Each body is parsed once; the per-key de-duplication then works on the
+    parsed entries held in their own column."""
+    body, form = F.col("body"), _is_form(F.col("content_type"))
+    malformed = malformed_flag(body, F.col("content_type"))
+    json_map = F.map_filter(F.from_json(body, "map<string,string>"), lambda k, v: v.isNotNull())
+    entries = F.when(body.isNull() | malformed, F.lit(None)).when(form, _form_pairs(body)).otherwise(
+        F.map_entries(json_map)
     )
-    kinds = F.map_from_entries(_last_value_per_key(F.map_entries(kinds)))
-    form_payload, _ = _form_payload(body)
-    form_kinds = F.transform_values(form_payload, lambda k, v: F.lit("string"))
+    cols = [entries.alias("__entries"), malformed.alias("malformed")]
+    if types:
+        kinds = F.map_filter(
+            F.transform_values(
+                F.from_json(body, "map<string,variant>"),
+                lambda k, v: F.when(~F.is_variant_null(v), json_kind(F.schema_of_variant(v))),
+            ),
+            lambda k, v: v.isNotNull(),
+        )
+        type_entries = F.when(body.isNull() | malformed, F.lit(None)).when(
+            form, F.transform(_form_pairs(body), lambda e: F.struct(e["key"].alias("key"), F.lit("string").alias("value")))
+        ).otherwise(F.map_entries(kinds))
+        cols.append(type_entries.alias("__types"))
+    out = df.select("*", *cols)
     empty = F.create_map().cast("map<string,string>")
-    return F.when(body.isNull(), empty).when(is_form, form_kinds).otherwise(kinds)
+    finals = [F.when(body.isNull(), empty).when(~F.col("malformed"), last_value_map(F.col("__entries"))).alias("payload")]
+    if types:
+        finals.append(
+            F.when(body.isNull(), empty).when(~F.col("malformed"), last_value_map(F.col("__types"))).alias("types")
+        )
+    return out.select("*", *finals).drop("__entries", "__types")
 
 
 def decode_body(body: Column, content_type: Column) -> tuple[Column, Column]:
-    """(payload, malformed) for a raw body and its content type."""
-    is_form = F.coalesce(F.lower(content_type).startswith(FORM), F.lit(False))
-    jp, jbad = _json_payload(body)
-    fp, fbad = _form_payload(body)
+    """(payload, malformed) as column expressions, for small inputs and
+    checks; bulk decoding goes through ``with_payload``."""
+    malformed = malformed_flag(body, content_type)
+    json_map = F.map_filter(F.from_json(body, "map<string,string>"), lambda k, v: v.isNotNull())
+    pairs = F.when(_is_form(content_type), _form_pairs(body)).otherwise(F.map_entries(json_map))
     empty = F.create_map().cast("map<string,string>")
-    payload = F.when(body.isNull(), empty).when(is_form, fp).otherwise(jp)
-    malformed = F.when(body.isNull(), F.lit(False)).when(is_form, fbad).otherwise(jbad)
+    payload = F.when(body.isNull(), empty).when(~malformed, last_value_map(pairs))
     return payload, malformed
 
 
-def distinct_log(log: DataFrame, routes: Iterable[str] | None = None) -> DataFrame:
-    """One row per distinct seq (rows equal in seq are copies), optionally
-    only for some routes.  The route filter is applied first, so it reaches
-    the Parquet scan."""
+def distinct_log(log: DataFrame, routes: Iterable[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """One row per distinct seq, optionally only for some routes and columns.
+
+    Rows equal in seq are copies of one delivery, so a plain ``distinct``
+    over the needed columns (a hash aggregation) removes the repeats.  The
+    route filter is applied first, so it reaches the Parquet scan."""
     if routes is not None:
         log = log.where(F.col("route").isin(list(routes)))
-    return log.dropDuplicates(["seq"])
+    if columns is not None:
+        log = log.select(*columns)
+    return log.distinct()
 
 
-def decode(log: DataFrame) -> DataFrame:
+def decode(log: DataFrame, types: bool = True) -> DataFrame:
     """Decode bodies and path parameters of (already distinct) log rows."""
-    payload, malformed = decode_body(F.col("body"), F.col("content_type"))
-    return log.select(
-        "seq",
-        "received_at",
-        "user_id",
-        "route",
-        percent_decode(F.col("path_param"), False).alias("path_param"),
-        "query_string",
-        payload.alias("payload"),
-        malformed.alias("malformed"),
-        body_types(F.col("body"), F.col("content_type")).alias("types"),
-    )
+    df = with_payload(log, types)
+    cols = ["seq", "received_at", "user_id", "route",
+            percent_decode(F.col("path_param"), False).alias("path_param"), "query_string", "payload", "malformed"]
+    if types:
+        cols.append("types")
+    return df.select(*cols)
 
 
-def requests(log: DataFrame, routes: Iterable[str] | None = None) -> DataFrame:
+def requests(log: DataFrame, routes: Iterable[str] | None = None, types: bool = True) -> DataFrame:
     """Distinct, decoded requests of the given routes."""
-    return decode(distinct_log(log, routes))
+    return decode(distinct_log(log, routes), types)
 
 
 def decode_requests(log: DataFrame) -> DataFrame:
