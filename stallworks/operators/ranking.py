@@ -40,3 +40,25 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
     out = numbered.join(first, keys)
     ranked = out.withColumn(name, (F.col("__rn") - F.col("__first") + 1).cast("int"))
     return ranked.select(*df.columns, name)
+
+
+def count_before_within(df: DataFrame, keys: list[str], order: str, flag: Column, name: str) -> DataFrame:
+    """For each row, how many rows of its ``keys`` group with a lower
+    ``order`` have ``flag`` set.  Skew-safe: a global prefix sum over the
+    range-sorted table, minus the prefix at the group's first row."""
+    spark = df.sparkSession
+    base = df.withColumn("__f", F.coalesce(flag, F.lit(False)).cast("long"))
+    sorted_df = base.orderBy(*[F.col(k) for k in keys], F.col(order)).select(
+        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
+    )
+    sorted_df = materialize(spark, sorted_df)
+    totals = sorted_df.groupBy("__pid").agg(F.sum("__f").alias("__t"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    inside = Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1)
+    prefixed = sorted_df.withColumn("__in", F.coalesce(F.sum("__f").over(inside), F.lit(0))).join(
+        F.broadcast(offsets), "__pid"
+    ).withColumn("__pre", F.col("__off") + F.col("__in"))
+    first = prefixed.groupBy(*keys).agg(F.min("__pre").alias("__start"))
+    out = prefixed.join(first, keys).withColumn(name, (F.col("__pre") - F.col("__start")).cast("bigint"))
+    return out.select(*df.columns, name)
