@@ -109,3 +109,19 @@ def agreement_display_status(status: Column, days: Column) -> Column:
 def date_label(d: Column) -> Column:
     """'30 Sep 2026': day without leading zero, English month, year."""
     return F.date_format(d, "d MMM yyyy")
+
+
+def rating_stars(rating: Column) -> Column:
+    """A five-star bar for a 1-5 rating: filled stars, then empty ones."""
+    r = F.greatest(F.least(rating, F.lit(5)), F.lit(0))
+    return F.concat(F.repeat(F.lit("★"), r), F.repeat(F.lit("☆"), F.lit(5) - r))
+
+
+def dollars(amount: Column, prefix: str = "S$") -> Column:
+    """Money with exactly two decimals and no separators ('S$1850.00')."""
+    return F.concat(F.lit(prefix), amount.cast("decimal(20,2)").cast("string"))
+
+
+def option_price_label(price: Column) -> Column:
+    """'(+$0.50)' beside a priced option, nothing for a free one."""
+    return F.when(price > 0, F.concat(F.lit("(+"), dollars(price, "$"), F.lit(")"))).otherwise(F.lit(""))

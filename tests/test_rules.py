@@ -119,3 +119,26 @@ def test_agreement_display_status_boundaries(spark):
         0: (-1, "Expired"), 1: (0, "Expiring Soon"), 2: (30, "Expiring Soon"), 3: (31, "Active"),
         4: (1280, "Active"), 9: (1280, "Terminated"),
     }
+
+
+def test_report_labels(spark):
+    df = spark.createDataFrame([(5, "0.50"), (1, "0.00"), (3, "12.00")], "r int, p string").select(
+        "r", F.col("p").cast("decimal(10,2)").alias("p")
+    )
+    got = [(a, b) for a, b in df.select(R.rating_stars(F.col("r")), R.option_price_label(F.col("p"))).collect()]
+    assert got == [("★★★★★", "(+$0.50)"), ("★☆☆☆☆", ""), ("★★★☆☆", "(+$12.00)")]
+
+
+def test_agreement_labels(spark):
+    from stallworks.plans.compliance import agreement_report_labels
+
+    rows = [
+        (1, 1, "a", "Rental", dt.date(2025, 9, 30), dt.date(2026, 7, 2), Decimal("1850.00"), "Active"),
+        (2, 1, "b", "Other", dt.date(2026, 3, 1), dt.date(2026, 7, 1), None, "Active"),
+        (3, 1, "c", "Rental", dt.date(2026, 3, 1), dt.date(2027, 3, 1), None, "Active"),
+    ]
+    df = spark.createDataFrame(rows, SCHEMAS["agreements"])
+    got = {r.agreement_id: tuple(r)[1:] for r in agreement_report_labels(df).collect()}
+    assert got[1] == ("Expiring Soon", "30 Sep 2025", "2 Jul 2026", "S$1850.00", "1 day left")
+    assert got[2] == ("Expiring Soon", "1 Mar 2026", "1 Jul 2026", None, "0 days left")
+    assert got[3] == ("Active", "1 Mar 2026", "1 Mar 2027", None, None)
