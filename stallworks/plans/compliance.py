@@ -74,6 +74,22 @@ def agreement_report_labels(agreements: DataFrame, as_of: str = AS_OF) -> DataFr
     )
 
 
+AGREEMENT_REPORT_LABELS_SQL = """
+WITH a AS (
+  SELECT *, CAST(expiry_date - DATE '2026-07-01' AS INTEGER) AS d,
+         CASE WHEN status = 'Terminated' THEN 'Terminated' WHEN expiry_date - DATE '2026-07-01' < 0 THEN 'Expired'
+              WHEN expiry_date - DATE '2026-07-01' <= 30 THEN 'Expiring Soon' ELSE 'Active' END AS display_status
+  FROM agreements
+)
+SELECT agreement_id, display_status,
+       CAST(day(start_date) AS VARCHAR) || ' ' || strftime(start_date, '%b %Y') AS start_label,
+       CAST(day(expiry_date) AS VARCHAR) || ' ' || strftime(expiry_date, '%b %Y') AS expiry_label,
+       CASE WHEN agreement_type = 'Rental' AND monthly_rent IS NOT NULL THEN 'S$' || CAST(monthly_rent AS VARCHAR) END AS rent_label,
+       CASE WHEN display_status = 'Expiring Soon' THEN CAST(d AS VARCHAR) || CASE WHEN d = 1 THEN ' day left' ELSE ' days left' END END AS days_label
+FROM a
+"""
+
+
 def agreement_report_labels_job(spark: SparkSession, root: str) -> DataFrame:
     return agreement_report_labels(Tables(spark, root).agreements)
 
@@ -227,6 +243,27 @@ def compliance_watchlist(stalls: DataFrame, grades: DataFrame, agreements: DataF
     )
 
 
+COMPLIANCE_WATCHLIST_SQL = """
+WITH cur AS (
+  SELECT stall_id, arg_max(grade, (valid_from, -grade_id)) AS current_grade,
+         bool_or(valid_from <= DATE '2026-07-01' AND DATE '2026-07-01' < valid_to) AS grade_valid
+  FROM hygiene_grades GROUP BY stall_id
+), ag AS (
+  SELECT stall_id,
+         count(*) FILTER (WHERE status <> 'Terminated' AND expiry_date < DATE '2026-07-01') AS expired,
+         count(*) FILTER (WHERE status <> 'Terminated' AND expiry_date >= DATE '2026-07-01'
+                          AND expiry_date - DATE '2026-07-01' <= 30) AS expiring_soon,
+         count(*) FILTER (WHERE status = 'Terminated') AS terminated
+  FROM agreements GROUP BY stall_id
+)
+SELECT s.stall_id, cur.current_grade, coalesce(cur.grade_valid, false) AS grade_valid,
+       coalesce(ag.expired, 0) AS expired, coalesce(ag.expiring_soon, 0) AS expiring_soon,
+       coalesce(ag.terminated, 0) AS terminated,
+       NOT coalesce(cur.grade_valid, false) OR coalesce(cur.current_grade = 'D', false) OR coalesce(ag.expired, 0) > 0 AS flagged
+FROM stalls s LEFT JOIN cur ON cur.stall_id = s.stall_id LEFT JOIN ag ON ag.stall_id = s.stall_id
+"""
+
+
 def compliance_watchlist_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return compliance_watchlist(t.stalls, t.hygiene_grades, t.agreements)

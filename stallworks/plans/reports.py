@@ -256,6 +256,29 @@ def stall_scorecard(stalls: DataFrame, order_headers: DataFrame, feedback: DataF
     )
 
 
+STALL_SCORECARD_SQL = """
+WITH l AS (SELECT o.order_id, unnest(o.lines, recursive := true) FROM order_headers o WHERE o.status = 'paid'),
+sales AS (
+  SELECT stall_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units, sum(item_total) AS revenue
+  FROM l WHERE stall_id IS NOT NULL GROUP BY stall_id
+), rv AS (SELECT stall_id, count(*) AS reviews, avg(rating) AS mean_rating FROM feedback GROUP BY stall_id),
+cur AS (SELECT stall_id, arg_max(grade, (valid_from, -grade_id)) AS current_grade FROM hygiene_grades GROUP BY stall_id),
+ag AS (
+  SELECT stall_id,
+         count(*) FILTER (WHERE status <> 'Terminated' AND expiry_date >= DATE '2026-07-01'
+                          AND expiry_date - DATE '2026-07-01' <= 30) AS expiring_soon,
+         count(*) FILTER (WHERE status <> 'Terminated' AND expiry_date < DATE '2026-07-01') AS expired
+  FROM agreements GROUP BY stall_id
+)
+SELECT s.stall_id, s.center_id, s.name AS stall_name, coalesce(sales.orders, 0) AS orders,
+       CAST(coalesce(sales.units, 0) AS BIGINT) AS units, CAST(coalesce(sales.revenue, 0) AS DECIMAL(20,2)) AS revenue,
+       coalesce(rv.reviews, 0) AS reviews, rv.mean_rating, cur.current_grade,
+       coalesce(ag.expiring_soon, 0) AS expiring_soon, coalesce(ag.expired, 0) AS expired
+FROM stalls s LEFT JOIN sales ON sales.stall_id = s.stall_id LEFT JOIN rv ON rv.stall_id = s.stall_id
+LEFT JOIN cur ON cur.stall_id = s.stall_id LEFT JOIN ag ON ag.stall_id = s.stall_id
+"""
+
+
 def stall_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stall_scorecard(t.stalls, t.order_headers, t.feedback, t.hygiene_grades, t.agreements)
@@ -282,6 +305,23 @@ def request_outcome_summary(log: DataFrame) -> DataFrame:
                     "malformed", "anonymous")
 
 
+REQUEST_OUTCOME_SUMMARY_SQL = """
+WITH d AS (
+  SELECT seq, route, received_at, user_id, body, content_type, count(*) AS copies
+  FROM request_log GROUP BY ALL
+), m AS (
+  SELECT *, (body IS NOT NULL AND CASE WHEN coalesce(content_type, '') LIKE 'application/x-www-form-urlencoded%'
+              THEN list_contains(list_transform(string_split(body, '&'), lambda p: contains(p, '=')), false)
+              ELSE NOT CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END END) AS bad
+  FROM d
+)
+SELECT route, CAST(received_at AS DATE) AS day, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS requests,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeats, count(*) FILTER (WHERE bad) AS malformed,
+       count(*) FILTER (WHERE user_id IS NULL) AS anonymous
+FROM m GROUP BY 1, 2
+"""
+
+
 def request_outcome_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return request_outcome_summary(Tables(spark, root).request_log)
 

@@ -138,6 +138,42 @@ def validate_cart_requests(log: DataFrame) -> Validated:
 CHECKOUT_ROUTE = "POST /api/orders"
 
 
+from stallworks.plans.body_sql import MALFORMED, field as body_field, leading_int as sql_leading_int, present as body_present
+
+VALIDATE_CHECKOUTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, {MALFORMED} AS malformed, {body_field("paymentMethod")} AS pm, {body_field("fulfillment")} AS ff
+  FROM request_log WHERE route = 'POST /api/orders'
+), e AS (
+  SELECT seq, CASE WHEN malformed THEN ['body']
+                   WHEN pm IS NULL OR pm NOT IN ('cash', 'paynow', 'visa', 'mastercard') THEN ['paymentMethod']
+                   WHEN ff IS NULL OR ff NOT IN ('takeaway', 'delivery') THEN ['fulfillment']
+                   ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+VALIDATE_CART_REQUESTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, route, {MALFORMED} AS malformed, {sql_leading_int(body_field("productId"))} AS pid,
+         {body_present("quantity")} AS qs, {sql_leading_int(body_field("quantity"))} AS q
+  FROM request_log WHERE route IN ('POST /api/cart', 'PUT /api/cart/:cartItemId')
+), e AS (
+  SELECT *, CASE WHEN malformed THEN ['body']
+                 WHEN route = 'POST /api/cart' AND pid IS NULL THEN ['productId']
+                 WHEN route = 'POST /api/cart' AND qs AND (q IS NULL OR q < 1) THEN ['quantity']
+                 WHEN route <> 'POST /api/cart' AND (q IS NULL OR q < 1) THEN ['quantity']
+                 ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields,
+       CASE WHEN len(error_fields) = 0 AND route = 'POST /api/cart' THEN pid END AS product_id,
+       CASE WHEN len(error_fields) = 0 THEN CAST(CASE WHEN route = 'POST /api/cart' AND NOT qs THEN 1 ELSE q END AS INTEGER) END AS quantity
+FROM e
+"""
+
+
 def validate_checkouts(log: DataFrame) -> Validated:
     rules = [
         Rule("paymentMethod", not_in(v("paymentMethod"), PAYMENT_METHODS)),

@@ -31,15 +31,15 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
 def spark_rows(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(x) for x in tuple(r)) for r in df.collect()), key=repr)
 
 
 def duck_rows(con, sql):
