@@ -312,6 +312,41 @@ def decide_completions(log: DataFrame, inspections: DataFrame, as_of: str = AS_O
 COMPLETION_OUTCOME = ["seq", "inspection_id", "outcome", "score", "completed_date", "grade", "valid_from", "valid_to"]
 
 
+COMPLETE_INSPECTIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq,
+         CASE WHEN regexp_full_match(path_param, '[0-9]+') THEN TRY_CAST(path_param AS BIGINT) END AS inspection_id,
+         (body IS NOT NULL AND NOT CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END) AS malformed,
+         CASE WHEN json_valid(body) AND regexp_full_match(json_extract_string(body, '$.score'), '[0-9]+')
+              THEN TRY_CAST(json_extract_string(body, '$.score') AS INTEGER) END AS score_in,
+         coalesce(CASE WHEN json_valid(body) AND regexp_full_match(json_extract_string(body, '$.completedDate'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN TRY_CAST(json_extract_string(body, '$.completedDate') AS DATE) END, DATE '2026-07-01') AS d
+  FROM request_log WHERE route = 'PUT /api/inspections/:id/complete'
+), j AS (
+  SELECT r.*, i.status,
+         (r.malformed OR r.score_in IS NULL OR r.score_in > 100) AS bad,
+         i.inspection_id IS NULL AS missing
+  FROM r LEFT JOIN inspections i ON i.inspection_id = r.inspection_id
+), k AS (
+  SELECT *, min(CASE WHEN NOT bad AND NOT missing AND status <> 'Completed' THEN seq END)
+            OVER (PARTITION BY inspection_id) AS first_ok
+  FROM j
+), o AS (
+  SELECT *, CASE WHEN bad THEN 'invalid' WHEN missing THEN 'not_found'
+                 WHEN status = 'Completed' OR seq <> first_ok THEN 'invalid' ELSE 'ok' END AS outcome
+  FROM k
+)
+SELECT seq, inspection_id, outcome,
+       CASE WHEN outcome = 'ok' THEN score_in END AS score,
+       CASE WHEN outcome = 'ok' THEN d END AS completed_date,
+       CASE WHEN outcome = 'ok' THEN CASE WHEN score_in >= 85 THEN 'A' WHEN score_in >= 70 THEN 'B'
+                                          WHEN score_in >= 55 THEN 'C' ELSE 'D' END END AS grade,
+       CASE WHEN outcome = 'ok' THEN d END AS valid_from,
+       CASE WHEN outcome = 'ok' THEN CAST(date_trunc('month', d) + INTERVAL 12 MONTH + (day(d) - 1) * INTERVAL 1 DAY AS DATE) END AS valid_to
+FROM o
+"""
+
+
 def complete_inspections_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     grade_base = max_key(t.hygiene_grades, "grade_id")

@@ -174,6 +174,115 @@ FROM e
 """
 
 
+def _num_sql(expr: str) -> str:
+    """A number written as the whole text, white space allowed around it."""
+    return (f"CASE WHEN regexp_full_match({expr}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+            f"THEN TRY_CAST(trim({expr}) AS DOUBLE) END")
+
+
+def _kind_sql(name: str) -> str:
+    """The JSON type of a body field ('VARCHAR', 'BIGINT', ...), form fields being text."""
+    return (f"(CASE WHEN coalesce(content_type, '') LIKE 'application/x-www-form-urlencoded%' "
+            f"THEN CASE WHEN {body_present(name)} THEN 'VARCHAR' END "
+            f"ELSE CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.{name}')) END END)")
+
+
+def _falsy_sql(name: str) -> str:
+    f, k = body_field(name), _kind_sql(name)
+    return (f"({f} IS NULL OR {f} = '' OR ({k} = 'BOOLEAN' AND {f} = 'false') "
+            f"OR ({k} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {_num_sql(f)} = 0))")
+
+
+VALIDATE_PRODUCTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, {MALFORMED} AS malformed, {sql_leading_int(body_field("stallId"))} AS stall,
+         {body_field("name")} AS name, {_kind_sql("name")} AS name_kind,
+         TRY_CAST(NULLIF(regexp_extract({body_field("basePrice")}, '^\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1), '') AS DOUBLE) AS price
+  FROM request_log WHERE route IN ('POST /api/products', 'PUT /api/products/:id')
+), e AS (
+  SELECT seq, CASE WHEN malformed THEN ['body'] WHEN stall IS NULL THEN ['stallId']
+                   WHEN name IS NULL OR name_kind <> 'VARCHAR' OR length(trim(name)) < 2 THEN ['name']
+                   WHEN price IS NULL OR price < 0 THEN ['basePrice'] ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+VALIDATE_FEEDBACK_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, route, {MALFORMED} AS malformed, {_falsy_sql("stallId")} AS no_stall,
+         {_falsy_sql("userId")} AS no_user, {body_present("rating")} AS has_rating, {_num_sql(body_field("rating"))} AS rating
+  FROM request_log WHERE route IN ('POST /api/feedback', 'PUT /api/feedback/:id')
+), e AS (
+  SELECT seq, CASE WHEN malformed THEN ['body']
+                   WHEN route = 'POST /api/feedback' AND no_stall THEN ['stallId']
+                   WHEN route = 'POST /api/feedback' AND no_user THEN ['userId']
+                   WHEN NOT has_rating OR rating IS NULL OR rating < 1 OR rating > 5 THEN ['rating']
+                   ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+VALIDATE_COMPLAINTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, route, {MALFORMED} AS malformed, {_falsy_sql("stallId")} AS a, {_falsy_sql("userId")} AS b,
+         {_falsy_sql("description")} AS c, {body_field("status")} AS status
+  FROM request_log WHERE route IN ('POST /api/complaints', 'PUT /api/complaints/:id')
+), e AS (
+  SELECT seq, CASE WHEN malformed THEN ['body']
+                   WHEN route = 'POST /api/complaints' AND a THEN ['stallId']
+                   WHEN route = 'POST /api/complaints' AND b THEN ['userId']
+                   WHEN route = 'POST /api/complaints' AND c THEN ['description']
+                   WHEN route <> 'POST /api/complaints' AND (status IS NULL OR status = '') THEN ['status']
+                   ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+_DATE_SQL = "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END"
+
+VALIDATE_INSPECTIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, {MALFORMED} AS malformed, {_num_sql(body_field("stallId"))} AS stall,
+         {body_field("officerName")} AS officer, {_kind_sql("officerName")} AS officer_kind,
+         {_DATE_SQL.format(x=body_field("scheduledDate"))} AS d,
+         {body_present("status")} AS has_status, {body_field("status")} AS status
+  FROM request_log WHERE route IN ('POST /api/inspections', 'PUT /api/inspections/:id')
+), e AS (
+  SELECT seq, CASE WHEN malformed THEN ['body'] WHEN stall IS NULL OR stall = 0 THEN ['stallId']
+                   WHEN officer IS NULL OR officer_kind <> 'VARCHAR' OR trim(officer) = '' THEN ['officerName']
+                   WHEN d IS NULL THEN ['scheduledDate']
+                   WHEN has_status AND status NOT IN ('Scheduled', 'Completed', 'Cancelled') THEN ['status']
+                   WHEN stall <> floor(stall) OR CAST(stall AS BIGINT) NOT IN (SELECT stall_id FROM stalls) THEN ['stallId']
+                   ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+VALIDATE_GRADES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, {MALFORMED} AS malformed, {_num_sql(body_field("stallId"))} AS stall,
+         upper({body_field("grade")}) AS grade, {_DATE_SQL.format(x=body_field("validFrom"))} AS vf,
+         {_DATE_SQL.format(x=body_field("validTo"))} AS vt, {body_present("inspectionId")} AS has_insp,
+         {_num_sql(body_field("inspectionId"))} AS insp
+  FROM request_log WHERE route IN ('POST /api/hygiene-grades', 'PUT /api/hygiene-grades/:id')
+), e AS (
+  SELECT seq, grade, CASE WHEN malformed THEN ['body'] WHEN stall IS NULL OR stall = 0 THEN ['stallId']
+                   WHEN grade IS NULL OR grade NOT IN ('A', 'B', 'C', 'D') THEN ['grade']
+                   WHEN vf IS NULL THEN ['validFrom'] WHEN vt IS NULL THEN ['validTo'] WHEN vt <= vf THEN ['validTo']
+                   WHEN stall <> floor(stall) OR CAST(stall AS BIGINT) NOT IN (SELECT stall_id FROM stalls) THEN ['stallId']
+                   WHEN has_insp AND (insp IS NULL OR insp <> floor(insp)
+                        OR CAST(insp AS BIGINT) NOT IN (SELECT inspection_id FROM inspections)) THEN ['inspectionId']
+                   ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields, CASE WHEN len(error_fields) = 0 THEN grade END AS grade FROM e
+"""
+
+
 def validate_checkouts(log: DataFrame) -> Validated:
     rules = [
         Rule("paymentMethod", not_in(v("paymentMethod"), PAYMENT_METHODS)),
