@@ -22,14 +22,21 @@ from stallworks.sources.tables import Tables
 REVENUE = "decimal(20,2)"
 
 
-def paid_lines(order_headers: DataFrame) -> DataFrame:
-    """One row per line of a paid order, with the order's columns."""
+LINE_FIELDS = ["quantity", "item_total", "product_id", "stall_id"]
+
+
+def paid_lines(order_headers: DataFrame, fields: list[str] = LINE_FIELDS) -> DataFrame:
+    """One row per line of a paid order, with the order's columns and only
+    the named line fields (the others are pruned from the Parquet read)."""
     paid = order_headers.where(F.col("status") == "paid")
-    return paid.select("order_id", "user_id", "created_at", F.inline("lines"))
+    zipped = F.arrays_zip(*[F.col("lines")[f].alias(f) for f in fields])
+    return paid.select("order_id", "user_id", "created_at", F.explode(zipped).alias("l")).select(
+        "order_id", "user_id", "created_at", *[F.col("l")[f].alias(f) for f in fields]
+    )
 
 
 def stall_sales(order_headers: DataFrame) -> DataFrame:
-    lines = paid_lines(order_headers).where(F.col("stall_id").isNotNull())
+    lines = paid_lines(order_headers, ["quantity", "item_total", "stall_id"]).where(F.col("stall_id").isNotNull())
     per_order = lines.groupBy("stall_id", "order_id").agg(
         F.sum("quantity").alias("u"), F.sum("item_total").alias("r")
     )
@@ -141,7 +148,7 @@ FROM o
 
 
 def center_daily_sales(order_headers: DataFrame, stalls: DataFrame) -> DataFrame:
-    lines = paid_lines(order_headers).join(stalls.select("stall_id", "center_id"), "stall_id")
+    lines = paid_lines(order_headers, ["quantity", "item_total", "stall_id"]).join(stalls.select("stall_id", "center_id"), "stall_id")
     per_order = lines.groupBy("center_id", F.to_date("created_at").alias("day"), "order_id").agg(
         F.sum("quantity").alias("u"), F.sum("item_total").alias("r")
     )
@@ -170,7 +177,7 @@ def _month(c: Column) -> Column:
 
 
 def stall_monthly_trend(order_headers: DataFrame, feedback: DataFrame) -> DataFrame:
-    lines = paid_lines(order_headers).where(F.col("stall_id").isNotNull())
+    lines = paid_lines(order_headers, ["quantity", "item_total", "stall_id"]).where(F.col("stall_id").isNotNull())
     sales = lines.groupBy("stall_id", _month(F.col("created_at")).alias("month")).agg(
         F.sum("item_total").cast(REVENUE).alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
@@ -209,7 +216,7 @@ FROM s FULL OUTER JOIN r ON s.stall_id = r.stall_id AND s.month = r.month
 
 
 def repeat_customers(order_headers: DataFrame) -> DataFrame:
-    lines = paid_lines(order_headers).where(F.col("stall_id").isNotNull())
+    lines = paid_lines(order_headers, ["stall_id"]).where(F.col("stall_id").isNotNull())
     per_order = lines.select("stall_id", "user_id", "order_id").distinct()
     per_user = per_order.groupBy("stall_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
     g = per_user.groupBy("stall_id").agg(
@@ -413,7 +420,7 @@ EXACT_BELOW = 1000
 def approx_distinct_customers(order_headers: DataFrame) -> DataFrame:
     """Distinct customers per stall and month: a sketch for large groups,
     an exact count for small ones (where a sketch's error would show)."""
-    lines = paid_lines(order_headers).where(F.col("stall_id").isNotNull()).select(
+    lines = paid_lines(order_headers, ["stall_id"]).where(F.col("stall_id").isNotNull()).select(
         "stall_id", _month(F.col("created_at")).alias("month"), "user_id"
     )
     est = lines.groupBy("stall_id", "month").agg(F.approx_count_distinct("user_id", CUSTOMER_SKETCH_RSD).alias("est"))
