@@ -417,21 +417,29 @@ USER_SKETCH_RSD = 0.0075
 EXACT_BELOW = 1000
 
 
+def approx_distinct(df: DataFrame, keys: list[str], col: str, rsd: float, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct ``col`` per group: a sketch for large groups, and an exact
+    count (distinct pairs, then a count) for groups the sketch puts below
+    ``exact_below``, where one sketch collision would already be a visible
+    error.  Small groups hold few distinct values, so the exact part stays
+    cheap however big the table."""
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("est"))
+    small = est.where(F.col("est") < exact_below).select(*keys)
+    exact = (
+        df.join(small, keys, "left_semi")
+        .groupBy(*keys, col).agg(F.lit(1).alias("one"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return est.join(exact, keys, "left").select(*keys, F.coalesce("exact", "est").cast("bigint").alias("n"))
+
+
 def approx_distinct_customers(order_headers: DataFrame) -> DataFrame:
-    """Distinct customers per stall and month: a sketch for large groups,
-    an exact count for small ones (where a sketch's error would show)."""
+    """Distinct customers per stall and month, within 5% (exact up to 100)."""
     lines = paid_lines(order_headers, ["stall_id"]).where(F.col("stall_id").isNotNull()).select(
         "stall_id", _month(F.col("created_at")).alias("month"), "user_id"
     )
-    est = lines.groupBy("stall_id", "month").agg(F.approx_count_distinct("user_id", CUSTOMER_SKETCH_RSD).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("stall_id", "month")
-    exact = (
-        lines.join(small, ["stall_id", "month"], "left_semi")
-        .groupBy("stall_id", "month", "user_id").agg(F.lit(1).alias("one"))
-        .groupBy("stall_id", "month").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    j = est.join(exact, ["stall_id", "month"], "left")
-    return j.select("stall_id", "month", F.coalesce("exact", "est").cast("bigint").alias("customers_est"))
+    out = approx_distinct(lines, ["stall_id", "month"], "user_id", CUSTOMER_SKETCH_RSD)
+    return out.select("stall_id", "month", F.col("n").alias("customers_est"))
 
 
 def approx_distinct_customers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -458,12 +466,13 @@ def approx_order_total_quantiles_job(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_daily_active_users(log: DataFrame) -> DataFrame:
-    r = distinct_log(log.where(F.col("user_id").isNotNull()), None, ["seq", "user_id", "received_at"])
-    per_day = r.groupBy(F.to_date("received_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("user_id", USER_SKETCH_RSD).alias("users_est"),
+    """Distinct requests (exact) and distinct logged-in users (within 3%) per day."""
+    r = distinct_log(log.where(F.col("user_id").isNotNull()), None, ["seq", "user_id", "received_at"]).select(
+        "seq", "user_id", F.to_date("received_at").alias("day")
     )
-    return per_day.select("day", "requests", F.col("users_est").cast("bigint").alias("users_est"))
+    requests = r.groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
+    users = approx_distinct(r, ["day"], "user_id", USER_SKETCH_RSD)
+    return requests.join(users, "day").select("day", "requests", F.col("n").alias("users_est"))
 
 
 def approx_daily_active_users_job(spark: SparkSession, root: str) -> DataFrame:
