@@ -243,6 +243,37 @@ SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
 
 _DATE_SQL = "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END"
 
+VALIDATE_PROMOS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, {MALFORMED} AS malformed, {body_field("code")} AS code, {_kind_sql("code")} AS code_kind,
+         {body_field("discountType")} AS dtype,
+         TRY_CAST(NULLIF(regexp_extract({body_field("discountValue")}, '^\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1), '') AS DOUBLE) AS dval,
+         {_DATE_SQL.format(x=body_field("expiryDate"))} AS expiry,
+         {sql_leading_int(body_field("usageLimit"))} AS lim,
+         {body_present("isActive")} AS has_active, {_kind_sql("isActive")} AS active_kind, {body_field("isActive")} AS active
+  FROM request_log WHERE route IN ('POST /api/promos', 'PUT /api/promos/:id')
+), e AS (
+  SELECT *, CASE WHEN malformed THEN ['body']
+                 WHEN code IS NULL OR code_kind <> 'VARCHAR' OR NOT regexp_full_match(trim(code), '[A-Za-z0-9]{{3,50}}') THEN ['code']
+                 WHEN dtype IS NULL OR dtype NOT IN ('percent', 'fixed') THEN ['discountType']
+                 WHEN dval IS NULL OR dval <= 0 OR (dtype = 'percent' AND dval > 100) THEN ['discountValue']
+                 WHEN expiry IS NULL THEN ['expiryDate']
+                 WHEN lim IS NULL OR lim < 1 THEN ['usageLimit']
+                 WHEN has_active AND NOT (active_kind = 'BOOLEAN' OR (active_kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                      AND {_num_sql("active")} IN (0, 1))) THEN ['isActive']
+                 ELSE []::VARCHAR[] END AS error_fields
+  FROM r
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields,
+       CASE WHEN len(error_fields) = 0 THEN upper(trim(code)) END AS code,
+       CASE WHEN len(error_fields) = 0 THEN CAST(round(dval, 2) AS DECIMAL(6,2)) END AS discount_value,
+       CASE WHEN len(error_fields) = 0 THEN CAST(lim AS INTEGER) END AS usage_limit,
+       CASE WHEN len(error_fields) = 0 THEN CASE WHEN NOT has_active THEN true WHEN active_kind = 'BOOLEAN' THEN active = 'true'
+                                                 ELSE {_num_sql("active")} <> 0 END END AS is_active
+FROM e
+"""
+
+
 VALIDATE_INSPECTIONS_SQL = f"""
 WITH r AS (
   SELECT DISTINCT seq, {MALFORMED} AS malformed, {_num_sql(body_field("stallId"))} AS stall,

@@ -148,6 +148,11 @@ class SnapshotStore:
         return Published(path, rows)
 
 
+LOAD_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, count(*) AS rows_written FROM {name}" for name in LOAD_ORDER
+)
+
+
 def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Load all twelve tables with their declared schemas into one new snapshot.
 
