@@ -41,6 +41,17 @@ CASES = [
     (reports.cart_conversion_job, reports.CART_CONVERSION_SQL),
     (reports.late_arrivals_job, reports.LATE_ARRIVALS_SQL),
     (quality.check_references_job, quality.CHECK_REFERENCES_SQL),
+    (carts.cart_price_drift_job, carts.CART_PRICE_DRIFT_SQL),
+    (carts.cart_lines_job, carts.CART_LINES_SQL),
+    (catalog.addon_menu_job, catalog.ADDON_MENU_SQL),
+    (compliance.compliance_watchlist_job, compliance.COMPLIANCE_WATCHLIST_SQL),
+    (compliance.complete_inspections_job, compliance.COMPLETE_INSPECTIONS_SQL),
+    (reports.stall_scorecard_job, reports.STALL_SCORECARD_SQL),
+    (reports.request_outcome_summary_job, reports.REQUEST_OUTCOME_SUMMARY_SQL),
+    (cart_changes.add_to_cart_job, cart_changes.ADD_TO_CART_SQL),
+    (cart_changes.checkout_carts_job, cart_changes.CHECKOUT_CARTS_SQL),
+    (cart_changes.price_selections_job, cart_changes.PRICE_SELECTIONS_SQL),
+    (cart_changes.set_cart_quantity_job, cart_changes.SET_CART_QUANTITY_SQL),
 ]
 
 
