@@ -44,10 +44,30 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
 
 def count_before_within(df: DataFrame, keys: list[str], order: str, flag: Column, name: str) -> DataFrame:
     """For each row, how many rows of its ``keys`` group with a lower
-    ``order`` have ``flag`` set.  Skew-safe: a global prefix sum over the
-    range-sorted table, minus the prefix at the group's first row."""
+    ``order`` have ``flag`` set (skew-safe, see ``sum_before_within``)."""
+    flagged = df.withColumn("__flag", F.coalesce(flag, F.lit(False)).cast("long"))
+    return sum_before_within(flagged, keys, order, "__flag", name).drop("__flag")
+
+
+def with_group_min(df: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    """Add the minimum of ``value`` over each ``keys`` group to every row.
+
+    A grouped aggregation (partial on the map side, so a hot key costs one
+    row per task) joined back on the keys, instead of a window that sorts
+    a whole group in one task.  NULL keys form no group and get NULL."""
+    agg = df.groupBy(*keys).agg(F.min(value).alias(name))
+    return df.join(agg, keys, "left")
+
+
+def sum_before_within(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
+    """For each row, the sum of ``value`` over the earlier rows (by ``order``)
+    of its ``keys`` group.
+
+    Skew-safe: a prefix sum over the range-sorted table (per-partition
+    running sums plus the totals of the partitions before), minus the
+    prefix at the group's first row, so a hot group spans several tasks."""
     spark = df.sparkSession
-    base = df.withColumn("__f", F.coalesce(flag, F.lit(False)).cast("long"))
+    base = df.withColumn("__f", F.coalesce(F.col(value), F.lit(0)).cast("long"))
     sorted_df = base.orderBy(*[F.col(k) for k in keys], F.col(order)).select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
     )

@@ -21,7 +21,7 @@ from stallworks.functions.rules import (
     score_to_grade,
 )
 from stallworks.operators.batches import materialize, max_key, publish_batch
-from stallworks.operators.ranking import global_row_number
+from stallworks.operators.ranking import global_row_number, with_group_min
 from stallworks.sources.requests import requests
 from stallworks.sources.tables import Tables
 
@@ -289,8 +289,8 @@ def decide_completions(log: DataFrame, inspections: DataFrame, as_of: str = AS_O
     bad_score = F.col("malformed") | F.col("score_in").isNull() | (F.col("score_in") > 100)
     missing = F.col("stored_status").isNull()
     eligible = ~bad_score & ~missing & (F.col("stored_status") != "Completed")
-    first = F.min(F.when(eligible, F.col("seq"))).over(Window.partitionBy("inspection_id"))
-    j = j.withColumn("eligible", eligible).withColumn("first", first)
+    j = with_group_min(j.withColumn("eligible", eligible), ["inspection_id"], F.when(F.col("eligible"), F.col("seq")),
+                       "first")
     outcome = (
         F.when(bad_score, "invalid")
         .when(missing, "not_found")

@@ -386,7 +386,7 @@ def late_arrivals(log: DataFrame, block: int = LATE_BLOCK) -> DataFrame:
     earlier = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("blk", F.max("bmax").over(earlier).alias("before"))
     inside = Window.partitionBy("blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    j = r.withColumn("inblk", F.max("received_at").over(inside)).join(F.broadcast(prefix), "blk")
+    j = r.withColumn("inblk", F.max("received_at").over(inside)).join(prefix, "blk")
     ahead = F.greatest(F.col("inblk"), F.col("before"))
     lag = F.col("lag_us")
     out = j.select("seq", "route", "received_at", ahead.alias("ahead_max")).withColumn(

@@ -16,7 +16,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallworks.schemas import SCHEMAS, LOAD_ORDER
