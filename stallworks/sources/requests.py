@@ -77,19 +77,31 @@ def json_kind(schema: Column) -> Column:
     return out.otherwise(F.lit("number"))
 
 
+def _unique_or_last(entries: Column) -> Column:
+    """A map from key/value entries; the fold that keeps the last of
+    repeated keys runs only when a key actually repeats."""
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_entries(entries)).otherwise(
+        last_value_map(entries)
+    )
+
+
 def with_payload(df: DataFrame, types: bool = True) -> DataFrame:
     """Add ``payload`` (field -> text), ``malformed`` and, optionally,
     ``types`` (field -> JSON type) decoded from ``body`` and ``content_type``.
 
-    Each body is parsed once; the per-key de-duplication then works on the
-    parsed entries held in their own column."""
+    The common case is one JSON parse (or one split of a form body) per
+    row: the map comes straight from the parsed fields, and the fold that
+    resolves repeated keys runs only for bodies that repeat a key.  That
+    keeps the decoding cheap wherever the optimizer inlines it, for
+    example into filters it pushes below the de-duplication."""
     body, form = F.col("body"), _is_form(F.col("content_type"))
     malformed = malformed_flag(body, F.col("content_type"))
-    json_map = F.map_filter(F.from_json(body, "map<string,string>"), lambda k, v: v.isNotNull())
-    entries = F.when(body.isNull() | malformed, F.lit(None)).when(form, _form_pairs(body)).otherwise(
-        F.map_entries(json_map)
-    )
-    cols = [entries.alias("__entries"), malformed.alias("malformed")]
+    empty = F.create_map().cast("map<string,string>")
+    json_entries = F.map_entries(F.map_filter(F.from_json(body, "map<string,string>"), lambda k, v: v.isNotNull()))
+    entries = F.when(form, _form_pairs(body)).otherwise(json_entries)
+    payload = F.when(body.isNull(), empty).when(~malformed, _unique_or_last(entries))
+    cols = [payload.alias("payload"), malformed.alias("malformed")]
     if types:
         kinds = F.map_filter(
             F.transform_values(
@@ -98,18 +110,11 @@ def with_payload(df: DataFrame, types: bool = True) -> DataFrame:
             ),
             lambda k, v: v.isNotNull(),
         )
-        type_entries = F.when(body.isNull() | malformed, F.lit(None)).when(
+        type_entries = F.when(
             form, F.transform(_form_pairs(body), lambda e: F.struct(e["key"].alias("key"), F.lit("string").alias("value")))
         ).otherwise(F.map_entries(kinds))
-        cols.append(type_entries.alias("__types"))
-    out = df.select("*", *cols)
-    empty = F.create_map().cast("map<string,string>")
-    finals = [F.when(body.isNull(), empty).when(~F.col("malformed"), last_value_map(F.col("__entries"))).alias("payload")]
-    if types:
-        finals.append(
-            F.when(body.isNull(), empty).when(~F.col("malformed"), last_value_map(F.col("__types"))).alias("types")
-        )
-    return out.select("*", *finals).drop("__entries", "__types")
+        cols.append(F.when(body.isNull(), empty).when(~malformed, _unique_or_last(type_entries)).alias("types"))
+    return df.select("*", *cols)
 
 
 def decode_body(body: Column, content_type: Column) -> tuple[Column, Column]:
@@ -119,7 +124,7 @@ def decode_body(body: Column, content_type: Column) -> tuple[Column, Column]:
     json_map = F.map_filter(F.from_json(body, "map<string,string>"), lambda k, v: v.isNotNull())
     pairs = F.when(_is_form(content_type), _form_pairs(body)).otherwise(F.map_entries(json_map))
     empty = F.create_map().cast("map<string,string>")
-    payload = F.when(body.isNull(), empty).when(~malformed, last_value_map(pairs))
+    payload = F.when(body.isNull(), empty).when(~malformed, _unique_or_last(pairs))
     return payload, malformed
 
 
