@@ -274,6 +274,90 @@ FROM e
 """
 
 
+def _keys_sql() -> str:
+    """Names of the non-null body fields."""
+    return ("(CASE WHEN coalesce(content_type, '') LIKE 'application/x-www-form-urlencoded%' "
+            "THEN list_transform(string_split(body, '&'), lambda p: url_decode(replace(split_part(p, '=', 1), '+', ' '))) "
+            "ELSE list_filter(json_keys(body), lambda k: json_type(json_extract(body, '$.\"' || k || '\"')) <> 'NULL') END)")
+
+
+def _all_errors_sql(checks: list[tuple[str, str]], known: list[str]) -> str:
+    """Sorted distinct failing fields in 'all' mode, unknown fields included."""
+    cases = ", ".join(f"CASE WHEN coalesce({cond}, true) THEN '{name}' END" for name, cond in checks)
+    known_list = ", ".join(f"'{k}'" for k in known)
+    return (f"CASE WHEN malformed THEN ['body'] ELSE list_sort(list_distinct(list_filter([{cases}], lambda x: x IS NOT NULL) "
+            f"|| list_filter(coalesce(keys, []), lambda k: NOT list_contains([{known_list}], k)))) END")
+
+
+_MENU_CHECKS = [
+    ("name", f"NOT ({_kind_sql('name')} = 'VARCHAR' AND length(trim({body_field('name')})) BETWEEN 1 AND 100)"),
+    ("description", f"{body_field('description')} IS NOT NULL AND {body_field('description')} <> '' "
+                    f"AND NOT ({_kind_sql('description')} = 'VARCHAR' AND length({body_field('description')}) <= 500)"),
+    ("imagePath", f"{body_field('imagePath')} IS NOT NULL AND {body_field('imagePath')} <> '' "
+                  f"AND NOT ({_kind_sql('imagePath')} = 'VARCHAR' AND length({body_field('imagePath')}) <= 300)"),
+    ("basePrice", f"NOT coalesce({_num_sql(body_field('basePrice'))} > 0, false)"),
+]
+
+VALIDATE_MENU_ITEMS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, body, content_type, {MALFORMED} AS malformed
+  FROM request_log WHERE route IN ('POST /api/vendors/menu', 'PUT /api/vendors/menu/:id')
+), k AS (SELECT *, CASE WHEN NOT malformed AND body IS NOT NULL THEN {_keys_sql()} END AS keys FROM r),
+e AS (SELECT seq, {_all_errors_sql(_MENU_CHECKS, ["name", "description", "imagePath", "basePrice"])} AS error_fields FROM k)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+
+_RENT = body_field("monthlyRent")
+_TWO_DECIMALS = (f"(regexp_full_match(trim({_RENT}), '[+-]?[0-9]*(\\.[0-9]{{0,2}})?') "
+                 f"OR regexp_full_match(trim({_RENT}), '[+-]?[0-9]+\\.[0-9]{{0,2}}0*'))")
+_START = _DATE_SQL.format(x=body_field("startDate"))
+_EXPIRY = _DATE_SQL.format(x=body_field("expiryDate"))
+_AGREEMENT_CHECKS = [
+    ("name", f"NOT ({_kind_sql('name')} = 'VARCHAR' AND length(trim({body_field('name')})) BETWEEN 1 AND 150)"),
+    ("agreementType", f"NOT coalesce({body_field('agreementType')} IN "
+                      "('Rental', 'Store Licence', 'Food Safety', 'Fire Safety', 'Other'), false)"),
+    ("startDate", f"{_START} IS NULL"),
+    ("expiryDate", f"{_EXPIRY} IS NULL OR ({_START} IS NOT NULL AND {_EXPIRY} <= {_START})"),
+    ("monthlyRent", f"CASE WHEN coalesce({body_field('agreementType')} = 'Rental', false) "
+                    f"THEN {_num_sql(_RENT)} IS NULL OR {_num_sql(_RENT)} <= 0 OR NOT coalesce({_TWO_DECIMALS}, false) "
+                    f"ELSE {_RENT} IS NOT NULL AND ({_num_sql(_RENT)} IS NULL OR {_num_sql(_RENT)} < 0 "
+                    f"OR NOT coalesce({_TWO_DECIMALS}, false)) END"),
+    ("status", f"{body_present('status')} AND NOT coalesce({body_field('status')} IN ('Active', 'Terminated'), false)"),
+]
+
+VALIDATE_AGREEMENTS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, body, content_type, {MALFORMED} AS malformed
+  FROM request_log WHERE route IN ('POST /api/vendors/agreements', 'PUT /api/vendors/agreements/:id')
+), k AS (SELECT *, CASE WHEN NOT malformed AND body IS NOT NULL THEN {_keys_sql()} END AS keys FROM r),
+e AS (SELECT seq, {_all_errors_sql(_AGREEMENT_CHECKS, ["name", "agreementType", "startDate", "expiryDate", "monthlyRent", "status"])} AS error_fields FROM k)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+_EMAIL = f"trim({body_field('email')})"
+_USER_CHECKS = [
+    ("name", f"NOT ({_kind_sql('name')} = 'VARCHAR' AND length(trim({body_field('name')})) BETWEEN 2 AND 100)"),
+    ("email", f"NOT ({_kind_sql('email')} = 'VARCHAR' AND length({_EMAIL}) <= 255 "
+              f"AND regexp_full_match({_EMAIL}, '[^\\s@]+@([A-Za-z0-9-]+\\.)+[A-Za-z0-9-]+'))"),
+]
+_ROLE_CHECK = ("role", f"{body_present('role')} AND NOT coalesce({body_field('role')} IN ('customer', 'vendor'), false)")
+
+VALIDATE_USERS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT seq, route, body, content_type, {MALFORMED} AS malformed
+  FROM request_log WHERE route IN ('POST /api/auth/signup', 'PUT /api/auth/me')
+), k AS (SELECT *, CASE WHEN NOT malformed AND body IS NOT NULL THEN {_keys_sql()} END AS keys FROM r),
+e AS (
+  SELECT seq, {_all_errors_sql(_USER_CHECKS + [_ROLE_CHECK], ["name", "email", "role", "password"])} AS error_fields
+  FROM k WHERE route = 'POST /api/auth/signup'
+  UNION ALL
+  SELECT seq, {_all_errors_sql(_USER_CHECKS, ["name", "email"])} FROM k WHERE route = 'PUT /api/auth/me'
+)
+SELECT seq, len(error_fields) = 0 AS valid, error_fields FROM e
+"""
+
+
 VALIDATE_INSPECTIONS_SQL = f"""
 WITH r AS (
   SELECT DISTINCT seq, {MALFORMED} AS malformed, {_num_sql(body_field("stallId"))} AS stall,
