@@ -161,3 +161,58 @@ CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"FROM {child} c LEFT JOIN (SELECT DISTINCT {key_of(parent)} AS k FROM {parent}) p ON p.k = c.{column}"
     for child, column, parent in REFERENCES
 )
+
+
+def _audit_sql() -> str:
+    parts = []
+    for table in AUDITED:
+        key = key_of(table)
+        parts.append(f"SELECT '{table}', CAST({key} AS VARCHAR), '{key}', 'key' FROM {table} GROUP BY {key} HAVING count(*) > 1")
+    for child, column, parent in REFERENCES:
+        pk = key_of(parent)
+        parts.append(
+            f"SELECT '{child}', CAST({key_of(child)} AS VARCHAR), '{column}', 'reference' FROM {child} c "
+            f"WHERE {column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = c.{column})"
+        )
+    parts.append(
+        "SELECT 'cart_items', CAST(cart_item_id AS VARCHAR), 'addons.option_id', 'reference' FROM "
+        "(SELECT cart_item_id, unnest(addons).option_id AS option_id FROM cart_items) c "
+        "WHERE option_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM addon_options o WHERE o.option_id = c.option_id)"
+    )
+    parts.append(
+        "SELECT 'promo_codes', CAST(promo_id AS VARCHAR), 'code', 'unique' FROM promo_codes "
+        "WHERE code IN (SELECT code FROM promo_codes GROUP BY code HAVING count(*) > 1)"
+    )
+    parts.append(
+        "SELECT 'accounts', CAST(user_id AS VARCHAR), 'email', 'unique' FROM accounts "
+        "WHERE lower(email) IN (SELECT lower(email) FROM accounts GROUP BY 1 HAVING count(DISTINCT user_id) > 1)"
+    )
+    columns = {
+        "stalls": ["name", "image_path"], "accounts": ["name"], "products": ["name", "description", "image_path"],
+        "agreements": ["name"], "feedback": ["comment"], "inspections": ["remarks"],
+    }
+    for table, cols in columns.items():
+        for c in cols:
+            lim = AGREEMENT_NAME_LIMIT if (table, c) == ("agreements", "name") else LENGTH_LIMITS[c]
+            parts.append(f"SELECT '{table}', CAST({key_of(table)} AS VARCHAR), '{c}', 'length' FROM {table} WHERE length({c}) > {lim}")
+    checks = [
+        ("feedback", "rating", "rating NOT BETWEEN 1 AND 5"),
+        ("inspections", "score", "score NOT BETWEEN 0 AND 100"),
+        ("hygiene_grades", "grade", "grade NOT IN ('A', 'B', 'C', 'D')"),
+        ("agreements", "expiry_date", "expiry_date <= start_date"),
+        ("promo_codes", "discount_value", "discount_value <= 0 OR (discount_type = 'percent' AND discount_value > 100)"),
+        ("promo_codes", "usage_limit", "usage_limit < 1"),
+        ("promo_codes", "times_used", "times_used < 0"),
+        ("promo_codes", "discount_type", "discount_type NOT IN ('percent', 'fixed')"),
+        ("accounts", "role", "role NOT IN ('customer', 'vendor', 'admin')"),
+        ("agreements", "status", "status NOT IN ('Active', 'Terminated')"),
+        ("agreements", "agreement_type", "agreement_type NOT IN ('Rental', 'Store Licence', 'Food Safety', 'Fire Safety', 'Other')"),
+        ("inspections", "status", "status NOT IN ('Scheduled', 'Completed', 'Cancelled')"),
+    ]
+    for table, c, cond in checks:
+        parts.append(f"SELECT '{table}', CAST({key_of(table)} AS VARCHAR), '{c}', 'check' FROM {table} WHERE coalesce({cond}, false)")
+    body = "\nUNION\n".join(parts)
+    return f"SELECT DISTINCT * FROM (\n{body}\n) v(table_name, key_value, column_name, rule)"
+
+
+AUDIT_CONSTRAINTS_SQL = _audit_sql()
