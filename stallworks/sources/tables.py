@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 MANIFEST = "_manifest"
+# Tables of one snapshot written at the same time.
+WRITERS = 4
 
 
 @dataclass
@@ -136,10 +139,15 @@ class SnapshotStore:
         sid = f"snap-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{sid}"
         names = [n for n in (order or []) if n in frames] + [n for n in frames if n not in (order or [])]
-        rows: dict[str, int] = {}
-        for name in names:
+
+        def write(name: str) -> int:
             frames[name].write.mode("errorifexists").parquet(f"{path}/{name}")
-            rows[name] = self.spark.read.parquet(f"{path}/{name}").count()
+            return self.spark.read.parquet(f"{path}/{name}").count()
+
+        # Tables of one snapshot are independent, so their writes run as
+        # concurrent Spark jobs; the manifest still comes strictly last.
+        with ThreadPoolExecutor(max_workers=min(WRITERS, len(names)) or 1) as pool:
+            rows = dict(zip(names, pool.map(write, names)))
         manifest = self.spark.createDataFrame(
             [(n, rows[n]) for n in names], "table_name string, rows_written bigint"
         )
@@ -159,7 +167,8 @@ def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
     with the rows read and the rows written.
     """
     frames = {name: read_table(spark, root, name) for name in LOAD_ORDER}
-    read_counts = {name: df.count() for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        read_counts = dict(zip(LOAD_ORDER, pool.map(lambda n: frames[n].count(), LOAD_ORDER)))
     store = SnapshotStore.for_job(spark, "snapshots")
     pub = store.publish(frames, LOAD_ORDER)
     data = [(n, read_counts[n], pub.rows[n]) for n in LOAD_ORDER]
