@@ -70,3 +70,11 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
 def test_job_matches_sql_at_sf001(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql, job.__name__)
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_late_arrivals_across_many_blocks(spark, sf001, block):
+    from stallworks.sources.tables import Tables
+
+    out = reports.late_arrivals(Tables(spark, sf001).request_log, block=block)
+    assert_same(out, duck(sf001), reports.LATE_ARRIVALS_SQL, f"late_arrivals block={block}")
