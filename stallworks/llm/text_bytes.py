@@ -17,10 +17,14 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)  # ASCII capitals to small letters
+LOWER[65:91] += 32
+LETTER = np.zeros(256, bool)  # ASCII letters and all bytes of other characters
+LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -92,7 +96,7 @@ class SpanHasher:
     """Hashes of any spans of one byte array, each in constant time: running
     sums of a polynomial over the bytes, shifted back to the span's start."""
 
-    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE_VALUES):
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
         terms = values[data] * _power_table(_BASE, len(data))
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
         self.shifts = _power_table(_BASE_INVERSE, len(data) + 1)
