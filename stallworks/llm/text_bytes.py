@@ -33,7 +33,7 @@ class Texts:
     text ``i`` lies in ``data[offsets[i]:offsets[i + 1]]``.  A null is empty."""
 
     def __init__(self, column: pa.Array):
-        column = column.cast(pa.large_string()).fill_null("")
+        column = column.cast(pa.large_binary()).fill_null(b"")
         ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         raw = column.buffers()[2]
         self.data = np.frombuffer(raw, np.uint8)[ends[0] : ends[-1]] if raw else np.zeros(0, np.uint8)
