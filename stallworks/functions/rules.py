@@ -29,6 +29,7 @@ AGREEMENT_STATUSES = ["Active", "Terminated"]
 INSPECTION_STATUSES = ["Scheduled", "Completed", "Cancelled"]
 DISCOUNT_TYPES = ["percent", "fixed"]
 ORDER_STATUSES = ["paid", "refunded"]
+GROUP_TYPES = ["radio", "checkbox"]
 
 # Default "today" of the reports and checks.
 AS_OF = "2026-07-01"

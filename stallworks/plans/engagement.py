@@ -34,22 +34,34 @@ FROM feedback f JOIN stalls s ON s.stall_id = f.stall_id
 """
 
 
-def complaint_feed(complaints: DataFrame, stalls: DataFrame, centers: DataFrame) -> DataFrame:
-    """Complaints of existing stalls and centres, newest first; a blank
-    category reads 'General'."""
-    s = stalls.select("stall_id", "stall_name", "center_id")
-    c = centers.select("center_id", "center_name")
-    j = complaints.join(s, "stall_id").join(c, "center_id")
+def complaint_feed(complaints: DataFrame, stalls: DataFrame) -> DataFrame:
+    """Complaints about existing stalls, newest first; a blank category reads
+    'General'."""
+    s = stalls.select("stall_id", F.col("name").alias("stall_name"), "center_id", "center_name")
     category = F.when(F.col("category").isNull() | (js_trim(F.col("category")) == ""), "General").otherwise(
         F.col("category")
     )
-    ranked = global_row_number(j, [F.col("created_at").desc(), F.col("complaint_id").desc()])
+    ranked = global_row_number(complaints.join(s, "stall_id"), [F.col("created_at").desc(), F.col("complaint_id").desc()])
     return ranked.select(
         "complaint_id", "stall_id", "stall_name", "center_id", "center_name", "user_id",
         category.alias("category"), "status", "created_at", F.col("rank").cast("int").alias("rank"),
     )
 
 
+def complaint_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return complaint_feed(t.complaints, t.stalls)
+
+
+COMPLAINT_FEED_SQL = """
+SELECT c.complaint_id, c.stall_id, s.name AS stall_name, s.center_id, s.center_name, c.user_id,
+       CASE WHEN regexp_matches(coalesce(c.category, ''), '^\\s*$') THEN 'General' ELSE c.category END AS category,
+       c.status, c.created_at,
+       CAST(row_number() OVER (ORDER BY c.created_at DESC, c.complaint_id DESC) AS INTEGER) AS rank
+FROM complaints c JOIN stalls s ON s.stall_id = c.stall_id
+"""
+
+
 def stall_ratings(feedback: DataFrame, stalls: DataFrame) -> DataFrame:
     per = feedback.groupBy("stall_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating")

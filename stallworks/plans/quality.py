@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallworks.functions.rules import AGREEMENT_STATUSES, AGREEMENT_TYPES, DISCOUNT_TYPES, GRADES, INSPECTION_STATUSES, ROLES
+from stallworks.functions.rules import AGREEMENT_STATUSES, AGREEMENT_TYPES, DISCOUNT_TYPES, GRADES, GROUP_TYPES, INSPECTION_STATUSES, ORDER_STATUSES, ROLES
 from stallworks.schemas import key_of
 from stallworks.sources.tables import SnapshotStore, Tables
 
 AUDITED = [
     "stalls", "accounts", "products", "addon_options", "cart_items", "order_headers", "agreements",
-    "promo_codes", "feedback", "inspections", "hygiene_grades",
+    "promo_codes", "feedback", "complaints", "inspections", "hygiene_grades",
 ]
 
 # (child table, column, parent table) for every stored parent reference.
@@ -35,9 +35,9 @@ REFERENCES = [
     ("hygiene_grades", "inspection_id", "inspections"),
 ]
 
-# Character limits of text columns (code points); agreement names allow 150.
+# Character limits of text columns (code points), and where a table allows more.
 LENGTH_LIMITS = {"name": 100, "description": 500, "image_path": 300, "remarks": 500, "comment": 1000}
-AGREEMENT_NAME_LIMIT = 150
+OWN_LIMITS = {("agreements", "name"): 150, ("complaints", "description"): 1000}
 
 
 def _violations(df: DataFrame, table: str, column: str, rule: str, where: Column) -> DataFrame:
@@ -76,6 +76,8 @@ def row_checks() -> list[tuple[str, str, Column]]:
         ("agreements", "status", ~F.col("status").isin(AGREEMENT_STATUSES)),
         ("agreements", "agreement_type", ~F.col("agreement_type").isin(AGREEMENT_TYPES)),
         ("inspections", "status", ~F.col("status").isin(INSPECTION_STATUSES)),
+        ("order_headers", "status", ~F.col("status").isin(ORDER_STATUSES)),
+        ("addon_options", "group_type", ~F.col("group_type").isin(GROUP_TYPES)),
     ]
 
 
@@ -91,7 +93,7 @@ def audit_constraints(t: Tables) -> DataFrame:
         key = key_of(table)
         dup = df.groupBy(key).count().where(F.col("count") > 1)
         parts.append(_violations(dup, table, key, "key", F.lit(True)))
-    for child, column, parent in REFERENCES:
+    for child, column, parent in [*REFERENCES, ("complaints", "stall_id", "stalls")]:
         o = _orphans(getattr(t, child), column, getattr(t, parent), key_of(parent))
         parts.append(_violations(o, child, column, "reference", F.lit(True)))
     addon_opts = t.cart_items.select("cart_item_id", F.explode("addons.option_id").alias("option_id"))
@@ -107,7 +109,7 @@ def audit_constraints(t: Tables) -> DataFrame:
         cols = getattr(t, table).columns
         for column, limit in LENGTH_LIMITS.items():
             if column in cols:
-                lim = AGREEMENT_NAME_LIMIT if (table, column) == ("agreements", "name") else limit
+                lim = OWN_LIMITS.get((table, column), limit)
                 row_rules[table].append((column, "length", F.char_length(column) > lim))
     for table, column, broken in row_checks():
         row_rules[table].append((column, "check", broken))
@@ -168,7 +170,7 @@ def _audit_sql() -> str:
     for table in AUDITED:
         key = key_of(table)
         parts.append(f"SELECT '{table}', CAST({key} AS VARCHAR), '{key}', 'key' FROM {table} GROUP BY {key} HAVING count(*) > 1")
-    for child, column, parent in REFERENCES:
+    for child, column, parent in [*REFERENCES, ("complaints", "stall_id", "stalls")]:
         pk = key_of(parent)
         parts.append(
             f"SELECT '{child}', CAST({key_of(child)} AS VARCHAR), '{column}', 'reference' FROM {child} c "
@@ -189,11 +191,11 @@ def _audit_sql() -> str:
     )
     columns = {
         "stalls": ["name", "image_path"], "accounts": ["name"], "products": ["name", "description", "image_path"],
-        "agreements": ["name"], "feedback": ["comment"], "inspections": ["remarks"],
+        "agreements": ["name"], "feedback": ["comment"], "complaints": ["description"], "inspections": ["remarks"],
     }
     for table, cols in columns.items():
         for c in cols:
-            lim = AGREEMENT_NAME_LIMIT if (table, c) == ("agreements", "name") else LENGTH_LIMITS[c]
+            lim = OWN_LIMITS.get((table, c), LENGTH_LIMITS[c])
             parts.append(f"SELECT '{table}', CAST({key_of(table)} AS VARCHAR), '{c}', 'length' FROM {table} WHERE length({c}) > {lim}")
     checks = [
         ("feedback", "rating", "rating NOT BETWEEN 1 AND 5"),
@@ -208,6 +210,8 @@ def _audit_sql() -> str:
         ("agreements", "status", "status NOT IN ('Active', 'Terminated')"),
         ("agreements", "agreement_type", "agreement_type NOT IN ('Rental', 'Store Licence', 'Food Safety', 'Fire Safety', 'Other')"),
         ("inspections", "status", "status NOT IN ('Scheduled', 'Completed', 'Cancelled')"),
+        ("order_headers", "status", "status NOT IN ('paid', 'refunded')"),
+        ("addon_options", "group_type", "group_type NOT IN ('radio', 'checkbox')"),
     ]
     for table, c, cond in checks:
         parts.append(f"SELECT '{table}', CAST({key_of(table)} AS VARCHAR), '{c}', 'check' FROM {table} WHERE coalesce({cond}, false)")

@@ -409,28 +409,14 @@ SELECT seq, route, received_at, ahead_max,
 FROM w WHERE epoch_us(ahead_max) - epoch_us(received_at) > 60000000
 """
 
-# Relative standard deviation of the distinct-count sketches: the allowed
-# errors (5% per stall and month, 3% per day) are five standard deviations.
-CUSTOMER_SKETCH_RSD = 0.01
-USER_SKETCH_RSD = 0.0075
-# Groups whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 1000
-
-
-def approx_distinct(df: DataFrame, keys: list[str], col: str, rsd: float, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``col`` per group: a sketch for large groups, and an exact
-    count (distinct pairs, then a count) for groups the sketch puts below
-    ``exact_below``, where one sketch collision would already be a visible
-    error.  Small groups hold few distinct values, so the exact part stays
-    cheap however big the table."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys, col).agg(F.lit(1).alias("one"))
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, keys, "left").select(*keys, F.coalesce("exact", "est").cast("bigint").alias("n"))
+# Size of the distinct-count sketches as a power of two: groups of a few thousand
+# values are counted exactly, larger ones with a standard error of under 1%.
+SKETCH_BITS = 14
+
+
+def approx_distinct(df: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Distinct ``col`` per group from one sketch each, in a single pass."""
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_BITS)).alias("n"))
 
 
 def approx_distinct_customers(order_headers: DataFrame) -> DataFrame:
@@ -438,7 +424,7 @@ def approx_distinct_customers(order_headers: DataFrame) -> DataFrame:
     lines = paid_lines(order_headers, ["stall_id"]).where(F.col("stall_id").isNotNull()).select(
         "stall_id", _month(F.col("created_at")).alias("month"), "user_id"
     )
-    out = approx_distinct(lines, ["stall_id", "month"], "user_id", CUSTOMER_SKETCH_RSD)
+    out = approx_distinct(lines, ["stall_id", "month"], "user_id")
     return out.select("stall_id", "month", F.col("n").alias("customers_est"))
 
 
@@ -471,7 +457,7 @@ def approx_daily_active_users(log: DataFrame) -> DataFrame:
         "seq", "user_id", F.to_date("received_at").alias("day")
     )
     requests = r.groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
-    users = approx_distinct(r, ["day"], "user_id", USER_SKETCH_RSD)
+    users = approx_distinct(r, ["day"], "user_id")
     return requests.join(users, "day").select("day", "requests", F.col("n").alias("users_est"))
 
 

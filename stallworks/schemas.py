@@ -169,7 +169,6 @@ LOAD_ORDER = [
     "request_log",
 ]
 
-# Schema of the complaint table, which only the complaint workflow creates.
 COMPLAINTS = _struct(
     ("complaint_id", T.LongType()),
     ("stall_id", T.LongType()),
@@ -179,6 +178,7 @@ COMPLAINTS = _struct(
     ("status", T.StringType()),
     ("created_at", TS),
 )
+SCHEMAS["complaints"] = COMPLAINTS
 
 
 def key_of(table: str) -> str:

@@ -1,33 +1,16 @@
-"""Session-level helpers: where shared job output goes, and the SQL
-settings the jobs rely on."""
+"""Where the jobs keep shared output."""
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach;
-    job outputs and lineage cuts go below it.  A session without the
-    setting (a local run) gets a fresh folder of its own, set as the
-    checkpoint folder so that later calls agree.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d.rstrip("/")
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    d = tempfile.mkdtemp(prefix="stallworks-")
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
-def use_last_key_wins(spark: SparkSession) -> None:
-    """Maps built from request bodies keep the last value of a repeated key,
-    as a form or JSON body parser does."""
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    Job outputs and lineage cuts go below it, so it must lie in storage that
+    every executor can reach; a session without it is refused."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return d.rstrip("/")

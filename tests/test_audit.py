@@ -28,6 +28,7 @@ def tables(spark):
         promo_codes=df("promo_codes", [(1, "X", "percent", Decimal("150.00"), dt.date(2026, 1, 1), 0, -1, True),
                                        (2, "X", "fixed", Decimal("0.00"), dt.date(2026, 1, 1), 1, 0, None)]),
         feedback=df("feedback", [(1, 1, "u", 6, None, T0), (2, 1, "u", None, "c" * 1001, T0)]),
+        complaints=df("complaints", [(1, 77, "u", None, "d" * 1001, "any", T0), (2, 1, "u", None, "d" * 1000, "any", T0)]),
         inspections=df("inspections", [(1, 1, "o", dt.date(2026, 1, 1), "Done", None, 101, None, T0)]),
         hygiene_grades=df("hygiene_grades", [(1, 1, 42, "E", dt.date(2026, 1, 1), dt.date(2027, 1, 1), T0)]),
     )
@@ -57,6 +58,8 @@ def test_audit_finds_every_kind_of_violation(spark):
         ("promo_codes", "1", "times_used", "check"),
         ("feedback", "1", "rating", "check"),
         ("feedback", "2", "comment", "length"),
+        ("complaints", "1", "stall_id", "reference"),
+        ("complaints", "1", "description", "length"),
         ("inspections", "1", "score", "check"),
         ("inspections", "1", "status", "check"),
         ("hygiene_grades", "1", "grade", "check"),

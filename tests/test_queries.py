@@ -30,6 +30,7 @@ CASES = [
     (compliance.current_grades_job, compliance.CURRENT_GRADES_SQL),
     (compliance.grade_inspections_job, compliance.GRADE_INSPECTIONS_SQL),
     (engagement.feedback_feed_job, engagement.FEEDBACK_FEED_SQL),
+    (engagement.complaint_feed_job, engagement.COMPLAINT_FEED_SQL),
     (engagement.stall_ratings_job, engagement.STALL_RATINGS_SQL),
     (reports.stall_sales_job, reports.STALL_SALES_SQL),
     (reports.top_dishes_job, reports.TOP_DISHES_SQL),

@@ -79,11 +79,11 @@ def test_decode_bodies(spark):
 def _promos(spark):
     # Made-up promo codes reaching every branch of the check.
     rows = [
-        (1, "SAVE5", "fixed", Decimal("5.00"), dt.date(2026, 12, 31), 10, 0, True),
-        (2, "WELCOME10", "percent", Decimal("10.00"), dt.date(2026, 12, 31), 10, 0, True),
-        (3, "EXPIRED20", "percent", Decimal("20.00"), dt.date(2026, 1, 1), 10, 0, True),
-        (4, "MAXEDOUT", "fixed", Decimal("3.00"), dt.date(2026, 12, 31), 5, 5, True),
-        (5, "INACTIVE5", "fixed", Decimal("5.00"), dt.date(2026, 12, 31), 10, 0, False),
+        (1, "NOODLES4", "fixed", Decimal("4.00"), dt.date(2026, 12, 31), 10, 0, True),
+        (2, "FIRSTBITE15", "percent", Decimal("15.00"), dt.date(2026, 12, 31), 10, 0, True),
+        (3, "LUNARFEAST", "percent", Decimal("35.00"), dt.date(2026, 1, 1), 10, 0, True),
+        (4, "ALLGONE", "fixed", Decimal("8.00"), dt.date(2026, 12, 31), 5, 5, True),
+        (5, "PAUSED7", "fixed", Decimal("7.00"), dt.date(2026, 12, 31), 10, 0, False),
         (6, "TODAY", "fixed", Decimal("10.50"), dt.date(2026, 7, 1), 10, 0, True),
         (7, "BOTH", "fixed", Decimal("1.00"), dt.date(2026, 1, 1), 10, 0, False),
     ]
@@ -92,14 +92,14 @@ def _promos(spark):
 
 def test_promo_check_messages(spark):
     attempts = spark.createDataFrame(
-        [(1, "SAVE5"), (2, "WELCOME10"), (3, "EXPIRED20"), (4, "MAXEDOUT"), (5, "INACTIVE5"), (6, "NOPE"),
+        [(1, "NOODLES4"), (2, "FIRSTBITE15"), (3, "LUNARFEAST"), (4, "ALLGONE"), (5, "PAUSED7"), (6, "NOPE"),
          (7, "TODAY"), (8, "BOTH")],
         "seq bigint, code string",
     )
     got = {r.seq: (r.valid, r.message) for r in check_codes(attempts, _promos(spark)).collect()}
     assert got == {
-        1: (True, "SAVE5 applied: $5 off"),
-        2: (True, "WELCOME10 applied: 10% off"),
+        1: (True, "NOODLES4 applied: $4 off"),
+        2: (True, "FIRSTBITE15 applied: 15% off"),
         3: (False, "Code expired"),
         4: (False, "Code usage limit reached"),
         5: (False, "Code is inactive"),
