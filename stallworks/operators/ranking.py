@@ -13,9 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stallworks.operators.batches import materialize
 
+# How many tasks share the rows of one key in ``join_small_groups``.
+SALTS = 16
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -33,11 +37,23 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     return out.select(*df.columns, (F.col("__off") + within + 1).cast("bigint").alias(name))
 
 
+def join_small_groups(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join ``groups``, one short row per key, to the rows of ``df``.
+
+    Adaptive execution cannot split a hot key when the other side is an
+    aggregate by that key, so each group row is repeated over ``SALTS`` and the
+    rows of a key are spread over them by a hash of their plain columns."""
+    plain = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType) and f.name not in keys]
+    salt = F.pmod(F.xxhash64(*plain), F.lit(SALTS)) if plain else F.lit(0).cast("long")
+    spread = groups.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return df.withColumn("__salt", salt).join(spread, [*keys, "__salt"], how).drop("__salt")
+
+
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """1, 2, 3... inside each group of ``keys`` by ``order``; skew-safe."""
     numbered = global_row_number(df, [F.col(k) for k in keys] + order, "__rn")
     first = numbered.groupBy(*keys).agg(F.min("__rn").alias("__first"))
-    out = numbered.join(first, keys)
+    out = join_small_groups(numbered, first, keys, "inner")
     ranked = out.withColumn(name, (F.col("__rn") - F.col("__first") + 1).cast("int"))
     return ranked.select(*df.columns, name)
 
@@ -56,7 +72,7 @@ def with_group_min(df: DataFrame, keys: list[str], value: Column, name: str) ->
     row per task) joined back on the keys, instead of a window that sorts
     a whole group in one task.  NULL keys form no group and get NULL."""
     agg = df.groupBy(*keys).agg(F.min(value).alias(name))
-    return df.join(agg, keys, "left")
+    return join_small_groups(df, agg, keys)
 
 
 def sum_before_within(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
@@ -80,5 +96,5 @@ def sum_before_within(df: DataFrame, keys: list[str], order: str, value: str, na
         F.broadcast(offsets), "__pid"
     ).withColumn("__pre", F.col("__off") + F.col("__in"))
     first = prefixed.groupBy(*keys).agg(F.min("__pre").alias("__start"))
-    out = prefixed.join(first, keys).withColumn(name, (F.col("__pre") - F.col("__start")).cast("bigint"))
+    out = join_small_groups(prefixed, first, keys, "inner").withColumn(name, (F.col("__pre") - F.col("__start")).cast("bigint"))
     return out.select(*df.columns, name)

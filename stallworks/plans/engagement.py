@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallworks.functions.parsing import js_trim
+from stallworks.functions.rules import option_price_label, rating_stars
 from stallworks.operators.ranking import global_row_number
 from stallworks.sources.tables import Tables
 
@@ -82,3 +83,28 @@ STALL_RATINGS_SQL = """
 SELECT s.stall_id, count(f.feedback_id) AS reviews, avg(f.rating) AS mean_rating
 FROM stalls s LEFT JOIN feedback f ON f.stall_id = s.stall_id GROUP BY s.stall_id
 """
+
+
+def page_labels(feedback: DataFrame, addon_options: DataFrame) -> DataFrame:
+    """The star bar of every review and the priced label of every menu option.
+
+    A rating outside 1 to 5 has no bar, a free option no price."""
+    stars = F.when(F.col("rating").between(1, 5), rating_stars(F.col("rating")))
+    price = option_price_label(F.col("price"))
+    priced = F.when(price != "", F.concat("label", F.lit(" "), price)).otherwise(F.col("label"))
+    return feedback.select(F.lit("review").alias("kind"), F.col("feedback_id").alias("id"), stars.alias("label")).unionByName(
+        addon_options.select(F.lit("option").alias("kind"), F.col("option_id").alias("id"), priced.alias("label")))
+
+
+def page_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return page_labels(t.feedback, t.addon_options)
+
+
+PAGE_LABELS_SQL = """
+SELECT 'review' AS kind, feedback_id AS id,
+       CASE WHEN rating BETWEEN 1 AND 5 THEN repeat('★', rating) || repeat('☆', 5 - rating) END AS label FROM feedback
+UNION ALL
+SELECT 'option', option_id, label || CASE WHEN price > 0 THEN ' (+$' || CAST(price AS VARCHAR) || ')' ELSE '' END
+FROM addon_options
+"""

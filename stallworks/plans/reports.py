@@ -36,14 +36,17 @@ def paid_lines(order_headers: DataFrame, fields: list[str] = LINE_FIELDS) -> Dat
 
 
 def stall_sales(order_headers: DataFrame) -> DataFrame:
-    lines = paid_lines(order_headers, ["quantity", "item_total", "stall_id"]).where(F.col("stall_id").isNotNull())
-    per_order = lines.groupBy("stall_id", "order_id").agg(
-        F.sum("quantity").alias("u"), F.sum("item_total").alias("r")
-    )
-    return per_order.groupBy("stall_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("u").cast("bigint").alias("units"),
-        F.sum("r").cast(REVENUE).alias("revenue"),
+    """Orders, units and revenue per stall.  An order holds all its lines, so it
+    is counted at the first line of each stall, without grouping by order."""
+    ids = F.col("lines")["stall_id"]
+    fields = F.arrays_zip(ids.alias("stall_id"), *[F.col("lines")[f].alias(f) for f in ("quantity", "item_total")])
+    lines = order_headers.where("status = 'paid'").select(ids.alias("ids"), F.posexplode(fields).alias("pos", "l"))
+    first = F.array_position("ids", F.col("l.stall_id")) == F.col("pos") + 1
+    sold = lines.select("l.*", first.alias("first")).where(F.col("stall_id").isNotNull())
+    return sold.groupBy("stall_id").agg(
+        F.count_if("first").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("item_total").cast(REVENUE).alias("revenue"),
     )
 
 
@@ -293,20 +296,16 @@ def stall_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
 
 def request_outcome_summary(log: DataFrame) -> DataFrame:
     """Per route and day: rows, distinct requests, repeats, malformed bodies, anonymous calls."""
-    per_seq = log.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("route").alias("route"),
-        F.first("received_at").alias("received_at"),
-        F.first("user_id", ignorenulls=True).alias("user_id"),
-        F.first("body", ignorenulls=True).alias("body"),
-        F.first("content_type", ignorenulls=True).alias("content_type"),
+    short = log.select(
+        "seq", "route", F.to_date("received_at").alias("day"), F.col("user_id").isNull().alias("anonymous"),
+        malformed_flag(F.col("body"), F.col("content_type")).alias("malformed"),
     )
-    malformed = malformed_flag(F.col("body"), F.col("content_type"))
-    g = per_seq.groupBy("route", F.to_date("received_at").alias("day")).agg(
+    per_seq = short.groupBy(*short.columns).agg(F.count(F.lit(1)).alias("copies"))
+    g = per_seq.groupBy("route", "day").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(malformed, 1)).alias("malformed"),
-        F.count(F.when(F.col("user_id").isNull(), 1)).alias("anonymous"),
+        F.count_if("malformed").alias("malformed"),
+        F.count_if("anonymous").alias("anonymous"),
     )
     return g.select("route", "day", "rows", "requests", (F.col("rows") - F.col("requests")).alias("repeats"),
                     "malformed", "anonymous")
@@ -388,12 +387,10 @@ def late_arrivals(log: DataFrame, block: int = LATE_BLOCK) -> DataFrame:
     inside = Window.partitionBy("blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     j = r.withColumn("inblk", F.max("received_at").over(inside)).join(prefix, "blk")
     ahead = F.greatest(F.col("inblk"), F.col("before"))
-    lag = F.col("lag_us")
-    out = j.select("seq", "route", "received_at", ahead.alias("ahead_max")).withColumn(
-        "lag_us", F.unix_micros(F.col("ahead_max").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp"))
-    )
-    return out.where(lag > LATE_SECONDS * 1_000_000).select(
-        "seq", "route", "received_at", "ahead_max", F.floor(lag / 1_000_000).cast("bigint").alias("lag_seconds")
+    out = j.select("seq", "route", "received_at", ahead.alias("ahead_max"))
+    lag = F.col("ahead_max") - F.col("received_at")  # free of the session's time zone
+    return out.where(lag > F.expr(f"interval {LATE_SECONDS} seconds")).select(
+        "seq", "route", "received_at", "ahead_max", F.floor(lag.cast("decimal(20,6)")).cast("bigint").alias("lag_seconds")
     )
 
 

@@ -41,9 +41,42 @@ def _is_form(content_type: Column) -> Column:
     return F.coalesce(F.lower(content_type).startswith(FORM), F.lit(False))
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A number with a fraction or an exponent would be rewritten by parsing (12.50 to
+# 12.5), so its text is first put between marks, as a string.  The pattern goes
+# from number to number and steps over whole strings.
+MARK = "\ue000"
+_NUMBER_TOKEN = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+
+
+def _keep_number_text(body: Column) -> Column:
+    marked = F.regexp_replace(body, _NUMBER_TOKEN, f'$1"{MARK}$2{MARK}"')
+    return F.when(body.rlike(r"[0-9][.eE]|-0"), marked).otherwise(body)
+
+
+def _without_marks(value: Column) -> Column:
+    return F.regexp_replace(value, f'"?{MARK}([-+.0-9eE]+){MARK}"?', "$1")
+
+
+def json_object(body: Column) -> Column:
+    """The fields of a body that is one JSON object, as text; NULL for any other.
+
+    The body is parsed inside a list, followed by another field, so text after
+    the object's end breaks the whole."""
+    whole = F.concat(F.lit('{"body":['), _keep_number_text(body), F.lit('],"end":[]}'))
+    parsed = F.from_json(whole, "map<string,array<map<string,string>>>", STRICT)
+    one = (F.size(parsed) == 2) & (F.size(parsed["body"]) == 1) & parsed["end"].isNotNull()
+    return F.when(one, parsed["body"][0])
+
+
 def _json_ok(body: Column) -> Column:
-    # A JSON object body must parse and end with its closing brace; trailing text is an error.
-    return F.from_json(body, "map<string,string>").isNotNull() & F.regexp_replace(body, r"\s+$", "").endswith("}")
+    return json_object(body).isNotNull()
+
+
+def _json_entries(body: Column) -> Column:
+    kept = F.filter(F.map_entries(json_object(body)), lambda e: e["value"].isNotNull())
+    return F.transform(kept, lambda e: F.struct(e["key"].alias("key"), _without_marks(e["value"]).alias("value")))
 
 
 def _form_ok(body: Column) -> Column:
@@ -98,8 +131,7 @@ def with_payload(df: DataFrame, types: bool = True) -> DataFrame:
     body, form = F.col("body"), _is_form(F.col("content_type"))
     malformed = malformed_flag(body, F.col("content_type"))
     empty = F.create_map().cast("map<string,string>")
-    json_entries = F.map_entries(F.map_filter(F.from_json(body, "map<string,string>"), lambda k, v: v.isNotNull()))
-    entries = F.when(form, _form_pairs(body)).otherwise(json_entries)
+    entries = F.when(form, _form_pairs(body)).otherwise(_json_entries(body))
     payload = F.when(body.isNull(), empty).when(~malformed, _unique_or_last(entries))
     cols = [payload.alias("payload"), malformed.alias("malformed")]
     if types:
@@ -121,8 +153,7 @@ def decode_body(body: Column, content_type: Column) -> tuple[Column, Column]:
     """(payload, malformed) as column expressions, for small inputs and
     checks; bulk decoding goes through ``with_payload``."""
     malformed = malformed_flag(body, content_type)
-    json_map = F.map_filter(F.from_json(body, "map<string,string>"), lambda k, v: v.isNotNull())
-    pairs = F.when(_is_form(content_type), _form_pairs(body)).otherwise(F.map_entries(json_map))
+    pairs = F.when(_is_form(content_type), _form_pairs(body)).otherwise(_json_entries(body))
     empty = F.create_map().cast("map<string,string>")
     payload = F.when(body.isNull(), empty).when(~malformed, _unique_or_last(pairs))
     return payload, malformed

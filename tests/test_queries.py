@@ -2,7 +2,7 @@
 
 import pytest
 
-from stallworks.plans import accounts, cart_changes, carts, catalog, compliance, engagement, promotions, quality, reports
+from stallworks.plans import account_merges, accounts, cart_changes, carts, catalog, compliance, engagement, insights, promotions, quality, reports
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -53,6 +53,12 @@ CASES = [
     (cart_changes.checkout_carts_job, cart_changes.CHECKOUT_CARTS_SQL),
     (cart_changes.price_selections_job, cart_changes.PRICE_SELECTIONS_SQL),
     (cart_changes.set_cart_quantity_job, cart_changes.SET_CART_QUANTITY_SQL),
+    (insights.grade_impact_job, insights.GRADE_IMPACT_SQL),
+    (insights.rent_coverage_job, insights.RENT_COVERAGE_SQL),
+    (insights.dish_pairs_job, insights.DISH_PAIRS_SQL),
+    (insights.customer_cohorts_job, insights.CUSTOMER_COHORTS_SQL),
+    (engagement.page_labels_job, engagement.PAGE_LABELS_SQL),
+    (account_merges.merge_duplicate_accounts_job, account_merges.MERGE_DUPLICATE_ACCOUNTS_SQL),
 ]
 
 
