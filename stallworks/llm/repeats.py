@@ -3,8 +3,8 @@
 Equal strings of ``LENGTH`` bytes have their smallest hash of 32 bytes, their
 anchor, at the same place.  So the corpus is cut into contexts, each the bytes
 of all strings with the same anchor, and only contexts whose anchors have equal
-bytes can share strings.  Those are sorted by their suffixes, to the depth of
-the wanted length; a string has a match before or after it in the corpus if its
+bytes can share strings.  Contexts that are all equal are copies as a whole; the
+others are sorted by their suffixes, to the depth of the wanted length; a string has a match before or after it in the corpus if its
 neighbour in suffix order agrees that far.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stallworks.llm.text_bytes import SpanHasher, Texts, pieces
 from stallworks.operators.batches import materialize
+from stallworks.operators.ranking import join_small_groups
 
 LENGTH = 200
 GRAM = 32
@@ -34,15 +35,15 @@ def contexts(texts: Texts) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if n < LENGTH:
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
-    hasher, at = SpanHasher(texts.data), np.arange(n - GRAM + 1)
-    grams = hasher(at, at + GRAM)
-    least = grams & np.uint64(0xFFFFFFFF00000000) | at.astype(np.uint64)  # of equal hashes the first
+    hasher = SpanHasher(texts.data)
+    grams = hasher.windows(GRAM)
+    least = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)  # of equal hashes the first
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
     start = np.arange(len(least))
-    text = np.searchsorted(texts.offsets, start, "right") - 1
+    text = texts.owners()[: len(start)]
     whole = start + LENGTH <= texts.offsets[text + 1]
     start, text, anchor = start[whole], text[whole], (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1) != 0)
@@ -52,22 +53,37 @@ def contexts(texts: Texts) -> tuple[np.ndarray, ...]:
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
-    """The rank of every suffix of ``data``, cut to ``depth`` bytes (at least 8);
-    equal ones share a rank.  Zeros follow the end."""
+    """For every suffix of ``data``, cut to ``depth`` bytes (at least 8), how many are
+    smaller; equal ones share a rank.  Zeros follow the end.
+
+    The compared length doubles in each step, which sorts only the suffixes that
+    still equal another one."""
+    n = len(data)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    packed = sum(padded[k : k + len(data)].astype(np.uint64) << np.uint64(56 - 8 * k) for k in range(8))
-    ranks, reached = np.unique(packed, return_inverse=True)[1], 8
-    while reached < depth:
+    keys = sum(padded[k : k + n].astype(np.uint64) << np.uint64(56 - 8 * k) for k in range(8))
+    ranks, tied, base, reached = np.zeros(n + depth, np.int64), np.arange(n), 0, 8
+    while True:
+        order = np.argsort(keys)
+        keys, tied = keys[order], tied[order]
+        first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        head = np.flatnonzero(first)
+        sizes = np.diff(np.append(head, len(keys)))
+        if reached > 8:  # count from the first suffix that shared the old rank
+            old = ranks[tied] - 1
+            group = np.flatnonzero(np.diff(old, prepend=-1))
+            base = old[head] - np.repeat(group, np.diff(np.append(group, len(old))))[head]
+        ranks[tied] = np.repeat(head + base, sizes) + 1  # 0 is left to what follows the end
+        tied = tied[np.repeat(sizes > 1, sizes)]
+        if reached == depth or not len(tied):
+            return ranks[:n] - 1
         step = min(reached, depth - reached)
-        after = np.concatenate([ranks[step:] + 1, np.zeros(min(step, len(ranks)), ranks.dtype)])
-        ranks, reached = np.unique(ranks * (len(data) + 2) + after, return_inverse=True)[1], reached + step
-    return ranks
+        keys, reached = ranks[tied] * (n + 1) + ranks[tied + step], reached + step
 
 
 def matches(texts: Texts, several: np.ndarray) -> np.ndarray:
     """Whether the string at each byte of a batch of contexts has a match: an
     equal one earlier or later in the batch, or all of its context elsewhere."""
-    text = np.searchsorted(texts.offsets, np.arange(len(texts.data)), "right") - 1
+    text = texts.owners()
     start = np.flatnonzero(np.arange(len(texts.data)) + LENGTH <= texts.offsets[text + 1])
     ranks = suffix_ranks(texts.data, LENGTH)[start]
     order = np.argsort(ranks, kind="stable")  # by suffix, equal ones by position
@@ -101,24 +117,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["row", "start", "length", "anchor", "context"])
 
     places = docs.mapInArrow(cut, "row long, start long, length long, anchor long, context long")
-    repeated = materialize(spark, places.groupBy("anchor").count().where("count > 1").select("anchor"))
+    differ = (F.min("context") != F.max("context")).alias("differ")
+    repeated = materialize(spark, places.groupBy("anchor").agg(F.count("*").alias("n"), differ).where("n > 1").drop("n"))
     places = materialize(spark, places.join(repeated, "anchor"))
+    copied = places.where("not differ").select("row", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end"))
+    places = places.where("differ")
     distinct = places.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "length")).alias("one"))
     wanted = materialize(spark, distinct.select("anchor", "context", "n", "one.*"))
-    asked = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "context", "n", "start", "length")).alias("asked"))
+    crowded = wanted.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
+    wanted = join_small_groups(wanted, crowded, ["anchor"]).fillna(False, ["crowded"])
+    asked = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "context", "n", "crowded", "start", "length")).alias("asked"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             texts, asked = Texts(batch.column("text")), batch.column("asked")
             owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(asked).to_numpy(zero_copy_only=False))
-            anchor, context, n, start, length = (f.to_numpy(zero_copy_only=False) for f in asked.flatten().flatten())
+            anchor, context, n, crowded, start, length = (f.to_numpy(zero_copy_only=False) for f in asked.flatten().flatten())
             begin = texts.offsets[owner] + start
             cuts = [texts.data[a : a + b].tobytes() for a, b in zip(begin, length)]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(context), pa.array(n > 1), pa.array(cuts, pa.binary())], ["anchor", "context", "several", "bytes"])
+            columns = [pa.array(anchor), pa.array(context), pa.array(n > 1), pa.array(crowded), pa.array(cuts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "context", "several", "crowded", "bytes"])
 
-    texts = docs.join(asked, "row").select("text", "asked").mapInArrow(read, "anchor long, context long, several boolean, bytes binary")
+    texts = docs.join(asked, "row").select("text", "asked").mapInArrow(read, "anchor long, context long, several boolean, crowded boolean, bytes binary")
     texts = materialize(spark, texts)
-    crowded = texts.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -153,12 +174,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = "anchor long, context long, begin long, end long"
-    usual = texts.join(crowded, "anchor", "left_anti").repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, spans)
-    strings = texts.join(crowded, "anchor", "left_semi").mapInArrow(single, "anchor long, context long, several boolean, begin long, string long")
+    usual = texts.where("not crowded").drop("crowded").repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, spans)
+    strings = texts.where("crowded").mapInArrow(single, "anchor long, context long, several boolean, begin long, string long")
     twice = strings.groupBy("string").agg(F.sum(F.when(F.col("several"), 2).otherwise(1)).alias("n")).where("n > 1").select("string")
     other = strings.join(twice, "string").select("anchor", "context", "begin", (F.col("begin") + LENGTH).alias("end"))
     found_spans = materialize(spark, usual.unionByName(other))
-    return places.join(found_spans, ["anchor", "context"]).select("row", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
+    inside = places.join(found_spans, ["anchor", "context"])
+    return copied.unionByName(inside.select("row", *[(F.col("start") + F.col(c)).alias(c) for c in ("begin", "end")]))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

@@ -45,6 +45,10 @@ class Texts:
     def __getitem__(self, i: int) -> bytes:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
 
+    def owners(self) -> np.ndarray:
+        """The text number of every byte."""
+        return np.repeat(np.arange(len(self)), np.diff(self.offsets))
+
     def spans(self, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, ends and text numbers of the longest runs of bytes that are
         not marked in ``separator``; no run crosses two texts."""
@@ -105,6 +109,11 @@ class SpanHasher:
         lengths = (ends - starts).astype(np.uint64)
         return mix((self.sums[ends] - self.sums[starts]) * self.shifts[starts] + lengths)
 
+    def windows(self, width: int) -> np.ndarray:
+        """Hashes of all spans of ``width`` bytes, by their start."""
+        sums = self.sums[width:] - self.sums[:-width]
+        return mix(sums * self.shifts[: len(sums)] + np.uint64(width))
+
 
 def shingles(hashes: np.ndarray, texts: np.ndarray, width: int, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``width`` consecutive words and their text numbers.  A text
