@@ -347,16 +347,15 @@ FROM o
 """
 
 
-def complete_inspections_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    grade_base = max_key(t.hygiene_grades, "grade_id")
-    decided = materialize(spark, decide_completions(t.request_log, t.inspections))
+def completions_next(decided: DataFrame, inspections: DataFrame, grades: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inspections with their results, and the grades with those earned."""
+    grade_base = max_key(grades, "grade_id")
     ok = decided.where(F.col("outcome") == "ok")
     upd = ok.select(
         "inspection_id", F.col("score").alias("new_score"), F.col("remarks_in").alias("new_remarks"),
         F.col("completed_date").alias("new_date"), F.lit(True).alias("done"),
     )
-    i = t.inspections.join(upd, "inspection_id", "left")
+    i = inspections.join(upd, "inspection_id", "left")
     done = F.coalesce(F.col("done"), F.lit(False))
     next_insp = i.select(
         "inspection_id", "stall_id", "officer_name", "scheduled_date",
@@ -370,7 +369,13 @@ def complete_inspections_job(spark: SparkSession, root: str) -> DataFrame:
         (F.lit(grade_base) + F.col("seq")).alias("grade_id"), "stall_id", "inspection_id", "grade",
         "valid_from", "valid_to", F.col("received_at").alias("created_at"),
     )
-    next_grades = t.hygiene_grades.unionByName(issued)
+    return next_insp, grades.unionByName(issued)
+
+
+def complete_inspections_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    decided = materialize(spark, decide_completions(t.request_log, t.inspections))
+    next_insp, next_grades = completions_next(decided, t.inspections, t.hygiene_grades)
     return publish_batch(
         spark, "complete_inspections", decided.select(*COMPLETION_OUTCOME),
         {"inspections": next_insp, "hygiene_grades": next_grades},
