@@ -2,7 +2,8 @@
 
 The documents of a source are dealt at random into numbered blocks.  Its
 target, in words, says how many blocks it gives to the mix: the first ones of a
-last pass, after as many passes over all of them as fit.  The blocks of all
+last pass, after as many passes over all of them as fit.  Documents too long for
+the room left there are left out, and shorter ones from behind fill it.  The blocks of all
 sources then go to equally long output shards.  A tree halves the shards again
 and again, and at each node the number of blocks that each source sends left is
 drawn as if all were shuffled together (a multivariate hypergeometric draw).
@@ -11,6 +12,8 @@ So every shard gets a fair sample of the mix, planned from counts alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,34 +96,50 @@ def split_quotas(quotas: DataFrame, shards: int) -> DataFrame:
 
 def plan(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """One row for each source of ``docs(source, size, place, block)``: its size and
-    target, the number of full passes, where the last pass ends (a block and a
-    place in it), one more document that fills the rest best, and its blocks'
-    shards."""
+    target, the number of full passes, the ``steps`` of its last pass, and its
+    blocks' shards."""
     spark = docs.sparkSession
     sizes = targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     sizes = sizes.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
     sizes = materialize(spark, sizes)
 
-    before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = docs.groupBy("source", "block").agg(F.sum("size").alias("words"))
-    blocks = blocks.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    last = (
-        _with(blocks, sizes.select("source", "rest"))
-        .where("before <= rest and rest < before + words")
-        .select("source", "block", (F.col("rest") - F.col("before")).alias("room"))
-    )
-    last = materialize(spark, last)
-    inside = _with(docs, last.withColumnRenamed("block", "last_block")).where("block = last_block")
-    inside = inside.withColumn("reached", F.sum("size").over(Window.partitionBy("source").orderBy("place"))).where("reached <= room")
-    filled = inside.groupBy("source").agg(F.max("place").alias("last_place"), F.max("reached").alias("filled"))
-    ends = _with(last.withColumnRenamed("block", "last_block"), filled).withColumn("gap", F.col("room") - F.coalesce("filled", F.lit(0)))
-    ends = materialize(spark, ends.select("source", "last_block", "last_place", "gap"))
+    first, steps = last_pass(docs, sizes.select("source", "rest"))
+    last_block = F.when(F.col("rest") >= 1, F.coalesce(F.col("stop.block"), F.lit(BLOCKS - 1)) + 1).otherwise(0)
+    quotas = _with(sizes, first.select("source", "stop")).select("source", (F.col("passes") * BLOCKS + last_block).alias("n"))
+    return materialize(spark, _with(_with(sizes, steps), split_quotas(quotas, shards)))
+
 
-    others = _with(docs, ends).where(~_in_last_pass() & F.col("size").between(1, F.col("gap")))
-    filler = others.groupBy("source").agg(F.max(F.struct("size", "place")).getField("place").alias("filler"))
-    quotas = _with(sizes, ends).select("source", (F.col("passes") * BLOCKS + F.coalesce(F.col("last_block") + 1, F.lit(0))).alias("n"))
-    return materialize(spark, _with(_with(_with(sizes, ends), filler), split_quotas(quotas, shards)))
+def last_pass(docs: DataFrame, rests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How ``rests(source, rest)``, in words, are filled along the permutation, leaving
+    out each document that is larger than the room left: the first step, and all
+    ``steps`` of each source.
+
+    A step takes the documents between its ``start`` and ``stop`` that have from
+    ``least`` to ``room`` words.  It stops at the first one that doesn't fit any more;
+    the next step goes on behind it with the room left, until no document fits."""
+    spark = docs.sparkSession
+    docs = docs.withColumn("at", F.struct("block", "place"))
+    start = F.struct(F.lit(-1).cast("long").alias("block"), F.lit(0).cast("long").alias("place"))
+    todo = rests.where("rest >= 1").select("source", start.alias("start"), F.lit(0).alias("least"), F.col("rest").alias("room"))
+    done = []
+    while not done or not todo.isEmpty():
+        fitting = _with(docs, todo).where("at > start and size between least and room")
+        running = Window.partitionBy("source").orderBy("block")
+        blocks = fitting.groupBy("source", "block", "room").agg(F.sum("size").alias("words")).withColumn("reached", F.sum("words").over(running))
+        cut = blocks.where("reached > room").groupBy("source").agg(F.min(F.struct("block", F.col("reached") - F.col("words"))).alias("cut"))
+        cut = cut.select("source", F.col("cut.block").alias("cut_block"), F.col("cut.col2").alias("before"))
+        inside = _with(fitting, cut).where("block = cut_block")
+        inside = inside.withColumn("reached", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place")))
+        fits = F.col("reached") <= F.col("room")
+        stops = inside.groupBy("source").agg(
+            F.min(F.when(~fits, F.col("at"))).alias("stop"), F.coalesce(F.max(F.when(fits, F.col("reached"))), F.first("before")).alias("filled")
+        )
+        done.append(materialize(spark, _with(todo, stops)))
+        ahead = done[-1].where("stop is not null and room - filled >= 1")
+        todo = ahead.select("source", F.col("stop").alias("start"), F.lit(1).alias("least"), (F.col("room") - F.col("filled")).alias("room"))
+    steps = reduce(DataFrame.unionByName, done).groupBy("source").agg(F.collect_list(F.struct("start", "stop", "least", "room")).alias("steps"))
+    return done[0], steps
 
 
 def _with(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -130,8 +149,9 @@ def _with(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _in_last_pass() -> Column:
-    earlier = (F.col("block") < F.col("last_block")) | ((F.col("block") == F.col("last_block")) & (F.col("place") <= F.col("last_place")))
-    return F.coalesce(earlier, F.lit(False))
+    at = F.struct("block", "place")
+    within = lambda s: (at > s.start) & (s.stop.isNull() | (at < s.stop)) & F.col("size").between(s.least, s.room)
+    return F.coalesce(F.exists("steps", within), F.lit(False))
 
 
 def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -141,7 +161,8 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Null and empty texts have no words; they are taken as often as others of
     their source.  A null source is a source of its own, the last.  Rows with
-    the same id share their fate.  Columns of the new names are replaced."""
+    the same id share their fate, unless only the shorter ones fit the end of the
+    last pass.  Columns of the new names are replaced."""
     docs = docs.drop("size", "source_size", "target", "taken", "shards")
     place = F.xxhash64(F.lit(SEED), F.col("doc_id"))
     sized = docs.select("source", word_count(F.col("text")).alias("size"), place.alias("place"))
@@ -149,10 +170,11 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     plans = plan(materialize(docs.sparkSession, sized.withColumn("block", block)), shards)
 
     own = docs.withColumns({"size": word_count(F.col("text")), "place": place}).withColumn("block", block)
-    more = (_in_last_pass() | F.coalesce(F.col("place") == F.col("filler"), F.lit(False))).cast("long")
-    times = F.col("passes") + more
+    times = F.col("passes") + _in_last_pass().cast("long")
     nth = F.transform(F.sequence(F.lit(1).cast("long"), F.lit(MOST_REPEATS + 1).cast("long")), lambda k: (k - 1) * BLOCKS + F.col("block"))
-    shard = F.transform(F.slice(nth, 1, F.col("times").cast("int")), lambda u: F.least(F.size(F.filter("ends", lambda e: e <= u)), F.lit(shards - 1)))
+    any_shard = F.floor(_unit("place") * shards).cast("int")  # for documents behind the last block, which fill what was left
+    dealt = lambda u: F.when(u < F.element_at("ends", -1), F.size(F.filter("ends", lambda e: e <= u))).otherwise(any_shard)
+    shard = F.transform(F.slice(nth, 1, F.col("times").cast("int")), dealt)
     out = _with(own, plans).withColumn("times", times).withColumn("taken", F.col("times") * F.col("size"))
     return out.withColumn("shards", shard).select(*docs.columns, "size", "source_size", "target", "taken", "shards")
 

@@ -60,6 +60,18 @@ def test_mix_reaches_its_targets(spark):
     assert max(shards.values()) < 1.5 * min(shards.values())
 
 
+def test_short_documents_fill_the_room_that_a_long_one_leaves(spark):
+    sizes = ([30] * 200 + [5000] * 2) * 12
+    rows = [(k, f"s{k // 202}", "w " * n) for k, n in enumerate(sizes)]
+    out = mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), 8).collect()
+    for source in {r.source for r in out}:
+        own = [r for r in out if r.source == source]
+        room, passes = own[0].target - sum(r.taken for r in own), own[0].target // own[0].source_size
+        assert room >= 0 and all(r["size"] > room for r in own if len(r.shards) == passes)
+    shards = [k for r in out for k in r.shards]
+    assert max(map(shards.count, range(8))) < len(shards) / 4
+
+
 def test_odd_documents(spark, odd_docs):
     out = mix(odd_docs).collect()
     assert len(out) == 8 and all(r.taken <= 3 * r["size"] for r in out)
