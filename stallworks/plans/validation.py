@@ -23,7 +23,7 @@ from stallworks.functions.rules import (
     INSPECTION_STATUSES,
     PAYMENT_METHODS,
 )
-from stallworks.operators.validate import Rule, Validated, run_rules
+from stallworks.operators.validate import Rule, Validated, error_fields, run_rules
 from stallworks.sources.requests import requests
 from stallworks.sources.tables import Tables
 
@@ -114,22 +114,24 @@ def validate_menu_items(log: DataFrame) -> Validated:
 CART_ADD, CART_SET = "POST /api/cart", "PUT /api/cart/:cartItemId"
 
 
-def validate_cart_requests(log: DataFrame) -> Validated:
-    r = requests(log, [CART_ADD, CART_SET])
-    is_add = F.col("route") == CART_ADD
+def cart_rules(is_add: Column) -> list[Rule]:
     qty = leading_int(v("quantity"))
-    pid = leading_int(v("productId"))
-    rules = [
-        Rule("productId", is_add & pid.isNull()),
+    return [
+        Rule("productId", is_add & leading_int(v("productId")).isNull()),
         Rule("quantity", is_add & has("quantity") & (qty.isNull() | (qty < 1))),
         Rule("quantity", ~is_add & (qty.isNull() | (qty < 1))),
     ]
-    r = run_rules(r, rules, "first")
+
+
+def validate_cart_requests(log: DataFrame) -> Validated:
+    is_add = F.col("route") == CART_ADD
+    qty = leading_int(v("quantity"))
+    r = run_rules(requests(log, [CART_ADD, CART_SET]), cart_rules(is_add), "first")
     ok = F.col("valid")
     return Validated(
         _results(
             r,
-            F.when(ok & is_add, pid).alias("product_id"),
+            F.when(ok & is_add, leading_int(v("productId"))).alias("product_id"),
             F.when(ok, F.when(is_add & ~has("quantity"), F.lit(1)).otherwise(qty)).try_cast("int").alias("quantity"),
         )
     )
@@ -486,10 +488,13 @@ def user_rules(signup: bool) -> list[Rule]:
     return rules
 
 
+SIGNUP_FIELDS, PROFILE_FIELDS = ["name", "email", "role", "password"], ["name", "email"]
+
+
 def validate_users(log: DataFrame) -> Validated:
     r = requests(log, [SIGNUP, PROFILE])
-    sign = run_rules(r.where(F.col("route") == SIGNUP), user_rules(True), "all", ["name", "email", "role", "password"])
-    edit = run_rules(r.where(F.col("route") == PROFILE), user_rules(False), "all", ["name", "email"])
+    sign = run_rules(r.where(F.col("route") == SIGNUP), user_rules(True), "all", SIGNUP_FIELDS)
+    edit = run_rules(r.where(F.col("route") == PROFILE), user_rules(False), "all", PROFILE_FIELDS)
     return Validated(_results(sign).unionByName(_results(edit)))
 
 
@@ -625,25 +630,30 @@ ROUTE_RULES = {
     "feedback": ([FEEDBACK_CREATE, FEEDBACK_EDIT], lambda: feedback_rules(F.col("route") == FEEDBACK_CREATE), None),
     "complaints": ([COMPLAINT_CREATE, COMPLAINT_STATUS],
                    lambda: complaint_rules(F.col("route") == COMPLAINT_CREATE), None),
+    "cart_requests": ([CART_ADD, CART_SET], lambda: cart_rules(F.col("route") == CART_ADD), None),
+    "signups": ([SIGNUP], lambda: user_rules(True), SIGNUP_FIELDS),
+    "profiles": ([PROFILE], lambda: user_rules(False), PROFILE_FIELDS),
+    "inspections": (INSPECTION_ROUTES, lambda: inspection_rules(), None),
+    "grades": (GRADE_ROUTES, lambda: grade_rules(), None),
 }
 
 
-def validate_rules(log: DataFrame, mode: str = "all") -> Validated:
-    """Run every route's rule set over the whole log in one mode.
+def validate_rules(log: DataFrame, stalls: DataFrame, inspections: DataFrame, mode: str = "all") -> Validated:
+    """Run every route's rule set over the whole log in one mode, decoding it once.
 
     In ``all`` mode every failing field of a request is listed; in
     ``first`` mode only the first.  Unknown fields count only in ``all``
     mode and only for rule sets that list their fields.
     """
-    parts = []
+    r = requests(log, [route for routes, _, _ in ROUTE_RULES.values() for route in routes])
+    r = with_known_inspections(with_known_stalls(r, stalls), inspections)
+    rule_set, errors = F, F
     for name, (routes, rules, known) in ROUTE_RULES.items():
-        r = run_rules(requests(log, routes), rules(), mode, known if mode == "all" else None)
-        parts.append(r.select("seq", "route", F.lit(name).alias("rule_set"), "valid", "error_fields"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return Validated(out)
+        here = F.col("route").isin(routes)
+        rule_set = rule_set.when(here, F.lit(name))
+        errors = errors.when(here, error_fields(rules(), mode, known if mode == "all" else None))
+    r = r.select("seq", "route", rule_set.alias("rule_set"), errors.alias("error_fields"))
+    return Validated(r.select("seq", "route", "rule_set", (F.size("error_fields") == 0).alias("valid"), "error_fields"))
 
 
-def validate_rules_job(spark: SparkSession, root: str) -> DataFrame:
-    return validate_rules(Tables(spark, root).request_log).results
+validate_rules_job = _job(validate_rules, "stalls", "inspections")
