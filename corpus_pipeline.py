@@ -32,9 +32,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(COLUMNS).join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """The document with the smallest id of each group of near-duplicates, one
+    without an id only where no other has one.  Rows are told apart by id and text,
+    so different texts that share an id, or have none, are documents of their own."""
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("row")
+    kept = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(first).select("row")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

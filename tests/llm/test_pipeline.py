@@ -16,5 +16,13 @@ def test_every_stage_keeps_the_columns_and_does_its_part(spark, sf01):
     assert docs.where(F.col("text").isNull()).isEmpty()
 
 
+def test_unlike_documents_stay_without_an_id_or_with_a_shared_one(spark, odd_docs):
+    other = odd_docs.where("doc_id = 5").limit(1).withColumn("text", F.lit("Quite another text under the same number."))
+    out = corpus_pipeline.drop_near_duplicates(spark, odd_docs.unionByName(other), "").collect()
+    assert [r.text for r in out if r.doc_id is None] == ["No id at all."]
+    assert sorted(r.text for r in out if r.doc_id == 5) == ["Plain words here.", "Quite another text under the same number."]
+    assert [r.doc_id for r in out if not (r.text or "").strip()] == [1]
+
+
 def test_odd_documents_pass_all_stages(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
