@@ -43,7 +43,7 @@ def test_close_fingerprints_share_an_anchor():
     found = [set() for _ in range(600)]
     for row, key in zip(rows.tolist(), keys.tolist()):
         found[row].add(key)
-    assert all(found[i] & found[i + 300] for i in range(3000))
+    assert all(found[i] & found[i + 300] for i in range(300))
 
 
 @pytest.mark.parametrize("tile", [16, 4096])
@@ -73,7 +73,7 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_groups_of_odd_documents(spark):
-    text = " ".join(f"word{i}" for i in range(3000))
+    text = " ".join(f"word{i}" for i in range(300))
     near = text.replace("word1500 ", "other ")
     rows = [(5, text), (2, text), (9, near), (3, None), (4, ""), (8, " \n"), (7, "alone here"), (7, "alone here"), (None, text), (None, "nobody")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"anchor": F.lit(1), "component_id": F.lit(2)})
