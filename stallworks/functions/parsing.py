@@ -44,6 +44,12 @@ def numeric(c: Column) -> Column:
     return F.when(c.rlike(_WHOLE_NUM), js_trim(c).try_cast("double"))
 
 
+def whole_part(c: Column, is_number: Column) -> Column:
+    """The whole number that a field holds: a JSON number's whole part (1e3 -> 1000),
+    or the one at the start of a text."""
+    return F.when(F.coalesce(is_number, F.lit(False)), c.try_cast("double").try_cast("bigint")).otherwise(leading_int(c))
+
+
 def whole_number(c: Column) -> Column:
     """An id given as digits only; NULL for anything else."""
     return F.when(c.rlike(_DIGITS), c.try_cast("bigint"))

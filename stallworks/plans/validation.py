@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallworks.functions.parsing import field, js_trim, leading_int, leading_number, numeric, present, real_date
+from stallworks.functions.parsing import field, js_trim, leading_int, leading_number, numeric, present, real_date, whole_part
 from stallworks.functions.rules import (
     AGREEMENT_STATUSES,
     AGREEMENT_TYPES,
@@ -102,7 +102,7 @@ def menu_rules() -> list[Rule]:
         Rule("name", ~is_text("name") | (trimmed_len("name") < 1) | (trimmed_len("name") > 100)),
         Rule("description", _optional_text("description", 500)),
         Rule("imagePath", _optional_text("imagePath", 300)),
-        Rule("basePrice", price.isNull() | (price <= 0)),
+        Rule("basePrice", price.isNull() | (F.round(price, 2) <= 0)),
     ]
 
 
@@ -114,10 +114,14 @@ def validate_menu_items(log: DataFrame) -> Validated:
 CART_ADD, CART_SET = "POST /api/cart", "PUT /api/cart/:cartItemId"
 
 
+def whole(name: str) -> Column:
+    return whole_part(v(name), kind(name) == "number")
+
+
 def cart_rules(is_add: Column) -> list[Rule]:
-    qty = leading_int(v("quantity"))
+    qty = whole("quantity")
     return [
-        Rule("productId", is_add & leading_int(v("productId")).isNull()),
+        Rule("productId", is_add & whole("productId").isNull()),
         Rule("quantity", is_add & has("quantity") & (qty.isNull() | (qty < 1))),
         Rule("quantity", ~is_add & (qty.isNull() | (qty < 1))),
     ]
@@ -125,13 +129,13 @@ def cart_rules(is_add: Column) -> list[Rule]:
 
 def validate_cart_requests(log: DataFrame) -> Validated:
     is_add = F.col("route") == CART_ADD
-    qty = leading_int(v("quantity"))
+    qty = whole("quantity")
     r = run_rules(requests(log, [CART_ADD, CART_SET]), cart_rules(is_add), "first")
     ok = F.col("valid")
     return Validated(
         _results(
             r,
-            F.when(ok & is_add, leading_int(v("productId"))).alias("product_id"),
+            F.when(ok & is_add, whole("productId")).alias("product_id"),
             F.when(ok, F.when(is_add & ~has("quantity"), F.lit(1)).otherwise(qty)).try_cast("int").alias("quantity"),
         )
     )

@@ -76,36 +76,42 @@ def test_decode_bodies(spark):
     assert got[6] == ({"quantity": "3"}, False)
 
 
-def _promos(spark):
-    # Made-up promo codes reaching every branch of the check.
-    rows = [
-        (1, "NOODLES4", "fixed", Decimal("4.00"), dt.date(2026, 12, 31), 10, 0, True),
-        (2, "FIRSTBITE15", "percent", Decimal("15.00"), dt.date(2026, 12, 31), 10, 0, True),
-        (3, "LUNARFEAST", "percent", Decimal("35.00"), dt.date(2026, 1, 1), 10, 0, True),
-        (4, "ALLGONE", "fixed", Decimal("8.00"), dt.date(2026, 12, 31), 5, 5, True),
-        (5, "PAUSED7", "fixed", Decimal("7.00"), dt.date(2026, 12, 31), 10, 0, False),
-        (6, "TODAY", "fixed", Decimal("10.50"), dt.date(2026, 7, 1), 10, 0, True),
-        (7, "BOTH", "fixed", Decimal("1.00"), dt.date(2026, 1, 1), 10, 0, False),
-    ]
-    return spark.createDataFrame(rows, SCHEMAS["promo_codes"])
-
-
 def test_promo_check_messages(spark):
-    attempts = spark.createDataFrame(
-        [(1, "NOODLES4"), (2, "FIRSTBITE15"), (3, "LUNARFEAST"), (4, "ALLGONE"), (5, "PAUSED7"), (6, "NOPE"),
-         (7, "TODAY"), (8, "BOTH")],
-        "seq bigint, code string",
-    )
-    got = {r.seq: (r.valid, r.message) for r in check_codes(attempts, _promos(spark)).collect()}
-    assert got == {
-        1: (True, "NOODLES4 applied: $4 off"),
-        2: (True, "FIRSTBITE15 applied: 15% off"),
-        3: (False, "Code expired"),
-        4: (False, "Code usage limit reached"),
-        5: (False, "Code is inactive"),
-        6: (False, "Invalid promo code"),
-        7: (True, "TODAY applied: $10.5 off"),
-        8: (False, "Code is inactive"),
+    """Each made-up code differs from a usable one in what its name says."""
+    usable = {"kind": "percent", "value": "12.50", "expires": dt.date(2026, 9, 9), "limit": 3, "used": 2, "active": True}
+    yesterday, today = dt.date(2026, 6, 30), dt.date(2026, 7, 1)
+    changes = {
+        "LASTUSE": {},
+        "USEDUP": {"used": 3},
+        "OVERUSED": {"used": 8},
+        "ENDSTODAY": {"expires": today},
+        "ENDEDYESTERDAY": {"expires": yesterday},
+        "OFF": {"active": False},
+        "OFFANDENDED": {"active": False, "expires": yesterday},
+        "ENDEDANDUSEDUP": {"expires": yesterday, "used": 3},
+        "WHOLE": {"value": "20.00"},
+        "CENTS": {"kind": "fixed", "value": "0.05"},
+        "TENS": {"kind": "fixed", "value": "100.00"},
+    }
+    rows = []
+    for k, (code, change) in enumerate(changes.items()):
+        c = usable | change
+        rows.append((k, code, c["kind"], Decimal(c["value"]), c["expires"], c["limit"], c["used"], c["active"]))
+    asked = spark.createDataFrame([*enumerate(changes), (99, "lastuse")], "seq bigint, code string")
+    found = {r.code: (r.valid, r.message) for r in check_codes(asked, spark.createDataFrame(rows, SCHEMAS["promo_codes"])).collect()}
+    assert found == {
+        "LASTUSE": (True, "LASTUSE applied: 12.5% off"),
+        "USEDUP": (False, "Code usage limit reached"),
+        "OVERUSED": (False, "Code usage limit reached"),
+        "ENDSTODAY": (True, "ENDSTODAY applied: 12.5% off"),
+        "ENDEDYESTERDAY": (False, "Code expired"),
+        "OFF": (False, "Code is inactive"),
+        "OFFANDENDED": (False, "Code is inactive"),
+        "ENDEDANDUSEDUP": (False, "Code expired"),
+        "WHOLE": (True, "WHOLE applied: 20% off"),
+        "CENTS": (True, "CENTS applied: $0.05 off"),
+        "TENS": (True, "TENS applied: $100 off"),
+        "lastuse": (False, "Invalid promo code"),
     }
 
 
