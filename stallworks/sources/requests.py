@@ -64,18 +64,25 @@ def json_object(body: Column) -> Column:
 
     The body is parsed inside a list, followed by another field, so text after
     the object's end breaks the whole."""
-    whole = F.concat(F.lit('{"body":['), _keep_number_text(body), F.lit('],"end":[]}'))
-    parsed = F.from_json(whole, "map<string,array<map<string,string>>>", STRICT)
+    return _only_object(_parsed(_keep_number_text(body)))
+
+
+def _parsed(body: Column) -> Column:
+    whole = F.concat(F.lit('{"body":['), body, F.lit('],"end":[]}'))
+    return F.from_json(whole, "map<string,array<map<string,string>>>", STRICT)
+
+
+def _only_object(parsed: Column) -> Column:
     one = (F.size(parsed) == 2) & (F.size(parsed["body"]) == 1) & parsed["end"].isNotNull()
     return F.when(one, parsed["body"][0])
 
 
 def _json_ok(body: Column) -> Column:
-    return json_object(body).isNotNull()
+    return _only_object(_parsed(body)).isNotNull()  # without keeping the text of numbers
 
 
-def _json_entries(body: Column) -> Column:
-    kept = F.filter(F.map_entries(json_object(body)), lambda e: e["value"].isNotNull())
+def _json_entries(fields: Column) -> Column:
+    kept = F.filter(F.map_entries(fields), lambda e: e["value"].isNotNull())
     return F.transform(kept, lambda e: F.struct(e["key"].alias("key"), _without_marks(e["value"]).alias("value")))
 
 
@@ -119,21 +126,22 @@ def _unique_or_last(entries: Column) -> Column:
     )
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are costly to compute.  As the output of a generator they are
+    not computed again by each expression or filter that reads them."""
+    one = df.withColumn("__once", F.explode(F.array(F.struct(*(c.alias(n) for n, c in columns.items())))))
+    return one.withColumns({n: F.col(f"__once.{n}") for n in columns}).drop("__once")
+
+
 def with_payload(df: DataFrame, types: bool = True) -> DataFrame:
     """Add ``payload`` (field -> text), ``malformed`` and, optionally,
     ``types`` (field -> JSON type) decoded from ``body`` and ``content_type``.
 
-    The common case is one JSON parse (or one split of a form body) per
-    row: the map comes straight from the parsed fields, and the fold that
-    resolves repeated keys runs only for bodies that repeat a key.  That
-    keeps the decoding cheap wherever the optimizer inlines it, for
-    example into filters it pushes below the de-duplication."""
+    A body is parsed once: the map comes straight from the parsed fields, and the
+    fold that resolves repeated keys runs only for bodies that repeat a key."""
     body, form = F.col("body"), _is_form(F.col("content_type"))
-    malformed = malformed_flag(body, F.col("content_type"))
-    empty = F.create_map().cast("map<string,string>")
-    entries = F.when(form, _form_pairs(body)).otherwise(_json_entries(body))
-    payload = F.when(body.isNull(), empty).when(~malformed, _unique_or_last(entries))
-    cols = [payload.alias("payload"), malformed.alias("malformed")]
+    df = computed_once(df, {"__parsed": F.when(~form, _parsed(_keep_number_text(body)))})
+    entries = F.when(form, _form_pairs(body)).otherwise(_json_entries(_only_object(F.col("__parsed"))))
     if types:
         kinds = F.map_filter(
             F.transform_values(
@@ -145,15 +153,24 @@ def with_payload(df: DataFrame, types: bool = True) -> DataFrame:
         type_entries = F.when(
             form, F.transform(_form_pairs(body), lambda e: F.struct(e["key"].alias("key"), F.lit("string").alias("value")))
         ).otherwise(F.map_entries(kinds))
-        cols.append(F.when(body.isNull(), empty).when(~malformed, _unique_or_last(type_entries)).alias("types"))
-    return df.select("*", *cols)
+    parts = {"__entries": F.when(~form | _form_ok(body), entries)}
+    if types:
+        parts["__types"] = type_entries
+    df = computed_once(df, parts)
+    malformed = body.isNotNull() & F.col("__entries").isNull()
+    empty = F.create_map().cast("map<string,string>")
+    as_map = lambda c: F.when(body.isNull(), empty).when(~malformed, _unique_or_last(F.col(c)))
+    columns = {"payload": as_map("__entries"), "malformed": malformed}
+    if types:
+        columns["types"] = as_map("__types")
+    return computed_once(df, columns).drop("__parsed", *parts)
 
 
 def decode_body(body: Column, content_type: Column) -> tuple[Column, Column]:
     """(payload, malformed) as column expressions, for small inputs and
     checks; bulk decoding goes through ``with_payload``."""
     malformed = malformed_flag(body, content_type)
-    pairs = F.when(_is_form(content_type), _form_pairs(body)).otherwise(_json_entries(body))
+    pairs = F.when(_is_form(content_type), _form_pairs(body)).otherwise(_json_entries(json_object(body)))
     empty = F.create_map().cast("map<string,string>")
     payload = F.when(body.isNull(), empty).when(~malformed, _unique_or_last(pairs))
     return payload, malformed
