@@ -77,24 +77,32 @@ def with_group_min(df: DataFrame, keys: list[str], value: Column, name: str) ->
 
 def sum_before_within(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
     """For each row, the sum of ``value`` over the earlier rows (by ``order``)
-    of its ``keys`` group.
+    of its ``keys`` group (skew-safe, see ``sums_before_within``)."""
+    return sums_before_within(df, keys, order, {name: F.col(value)})
+
+
+def sums_before_within(df: DataFrame, keys: list[str], order: str, values: dict[str, Column]) -> DataFrame:
+    """For each row, the sums of several ``values`` over the earlier rows (by
+    ``order``) of its ``keys`` group, under their names.
 
     Skew-safe: a prefix sum over the range-sorted table (per-partition
     running sums plus the totals of the partitions before), minus the
     prefix at the group's first row, so a hot group spans several tasks."""
     spark = df.sparkSession
-    base = df.withColumn("__f", F.coalesce(F.col(value), F.lit(0)).cast("long"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    base = df.withColumns({f"__v_{n}": zero(v).cast("long") for n, v in values.items()})
     sorted_df = base.orderBy(*[F.col(k) for k in keys], F.col(order)).select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
     )
     sorted_df = materialize(spark, sorted_df)
-    totals = sorted_df.groupBy("__pid").agg(F.sum("__f").alias("__t"))
+    totals = sorted_df.groupBy("__pid").agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in values])
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__pid", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    offsets = totals.select("__pid", *[zero(F.sum(f"__t_{n}").over(before)).alias(f"__o_{n}") for n in values])
     inside = Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1)
-    prefixed = sorted_df.withColumn("__in", F.coalesce(F.sum("__f").over(inside), F.lit(0))).join(
-        F.broadcast(offsets), "__pid"
-    ).withColumn("__pre", F.col("__off") + F.col("__in"))
-    first = prefixed.groupBy(*keys).agg(F.min("__pre").alias("__start"))
-    out = join_small_groups(prefixed, first, keys, "inner").withColumn(name, (F.col("__pre") - F.col("__start")).cast("bigint"))
-    return out.select(*df.columns, name)
+    prefixed = sorted_df.join(F.broadcast(offsets), "__pid").withColumns(
+        {f"__p_{n}": F.col(f"__o_{n}") + zero(F.sum(f"__v_{n}").over(inside)) for n in values}
+    )
+    # Values may be negative, so the start is the prefix at the first row, not the least one.
+    first = prefixed.groupBy(*keys).agg(F.min_by(F.struct(*[f"__p_{n}" for n in values]), F.struct("__pid", "__mid")).alias("__start"))
+    out = join_small_groups(prefixed, first, keys, "inner")
+    return out.select(*df.columns, *[(F.col(f"__p_{n}") - F.col(f"__start.__p_{n}")).cast("bigint").alias(n) for n in values])
