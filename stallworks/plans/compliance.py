@@ -347,9 +347,10 @@ FROM o
 """
 
 
-def completions_next(decided: DataFrame, inspections: DataFrame, grades: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The inspections with their results, and the grades with those earned."""
-    grade_base = max_key(grades, "grade_id")
+def completions_next(decided: DataFrame, inspections: DataFrame, grades: DataFrame, grade_base: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The inspections with their results, and the grades with those earned,
+    numbered by their request above ``grade_base``, or the largest id."""
+    grade_base = max_key(grades, "grade_id") if grade_base is None else grade_base
     ok = decided.where(F.col("outcome") == "ok")
     upd = ok.select(
         "inspection_id", F.col("score").alias("new_score"), F.col("remarks_in").alias("new_remarks"),
