@@ -21,8 +21,9 @@ from stallworks.operators.batches import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
-BLOCKS = 1024  # of each source
-SHARDS = 64
+BLOCKS = 1024  # of each source, at least
+SHARDS = 64  # at least
+SHARD_WORDS = 20_000_000  # in a shard at most, on average
 SEED = 17
 
 
@@ -94,7 +95,17 @@ def split_quotas(quotas: DataFrame, shards: int) -> DataFrame:
     return listed.select("source", running.alias("ends"))
 
 
-def plan(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_count(words: int) -> int:
+    """How many shards a mix of so many words takes: a power of two."""
+    return max(SHARDS, 1 << (max(words, 1) // SHARD_WORDS).bit_length())
+
+
+def block_count(shards: int) -> int:
+    """How many blocks each source is dealt into."""
+    return max(BLOCKS, 16 * shards)
+
+
+def plan(docs: DataFrame, shards: int) -> DataFrame:
     """One row for each source of ``docs(source, size, place, block)``: its size and
     target, the number of full passes, the ``steps`` of its last pass, and its
     blocks' shards."""
@@ -105,8 +116,8 @@ def plan(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     sizes = materialize(spark, sizes)
 
     first, steps = last_pass(docs, sizes.select("source", "rest"))
-    last_block = F.when(F.col("rest") >= 1, F.coalesce(F.col("stop.block"), F.lit(BLOCKS - 1)) + 1).otherwise(0)
-    quotas = _with(sizes, first.select("source", "stop")).select("source", (F.col("passes") * BLOCKS + last_block).alias("n"))
+    last_block = F.when(F.col("rest") >= 1, F.coalesce(F.col("stop.block"), F.lit(block_count(shards) - 1)) + 1).otherwise(0)
+    quotas = _with(sizes, first.select("source", "stop")).select("source", (F.col("passes") * block_count(shards) + last_block).alias("n"))
     return materialize(spark, _with(_with(sizes, steps), split_quotas(quotas, shards)))
 
 
@@ -154,10 +165,11 @@ def _in_last_pass() -> Column:
     return F.coalesce(F.exists("steps", within), F.lit(False))
 
 
-def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def mix(docs: DataFrame, shards: int | None = None) -> DataFrame:
     """All columns of ``docs`` with ``size`` (words), ``source_size``, ``target`` (of
     its source, in words), ``taken`` (words that the mix takes of it, repeats
-    counted) and ``shards``, one for each time that it is taken.
+    counted) and ``shards``, one for each time that it is taken.  ``shards`` is a
+    power of two; by default there are as many as the words need.
 
     Null and empty texts have no words; they are taken as often as others of
     their source.  A null source is a source of its own, the last.  Rows with
@@ -166,12 +178,14 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     docs = docs.drop("size", "source_size", "target", "taken", "shards")
     place = F.xxhash64(F.lit(SEED), F.col("doc_id"))
     sized = docs.select("source", word_count(F.col("text")).alias("size"), place.alias("place"))
-    block = F.pmod(F.hash("place"), F.lit(BLOCKS)).cast("long")
-    plans = plan(materialize(docs.sparkSession, sized.withColumn("block", block)), shards)
+    sized = materialize(docs.sparkSession, sized)
+    shards = shards or shard_count(sized.agg(F.sum("size")).first()[0] or 0)
+    block = F.pmod(F.hash("place"), F.lit(block_count(shards))).cast("long")
+    plans = plan(sized.withColumn("block", block), shards)
 
     own = docs.withColumns({"size": word_count(F.col("text")), "place": place}).withColumn("block", block)
     times = F.col("passes") + _in_last_pass().cast("long")
-    nth = F.transform(F.sequence(F.lit(1).cast("long"), F.lit(MOST_REPEATS + 1).cast("long")), lambda k: (k - 1) * BLOCKS + F.col("block"))
+    nth = F.transform(F.sequence(F.lit(1).cast("long"), F.lit(MOST_REPEATS + 1).cast("long")), lambda k: (k - 1) * block_count(shards) + F.col("block"))
     any_shard = F.floor(_unit("place") * shards).cast("int")  # for documents behind the last block, which fill what was left
     dealt = lambda u: F.when(u < F.element_at("ends", -1), F.size(F.filter("ends", lambda e: e <= u))).otherwise(any_shard)
     shard = F.transform(F.slice(nth, 1, F.col("times").cast("int")), dealt)
@@ -179,9 +193,10 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     return out.withColumn("shards", shard).select(*docs.columns, "size", "source_size", "target", "taken", "shards")
 
 
-def mixture(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def mixture(docs: DataFrame, shards: int | None = None) -> DataFrame:
     """The mix itself: a row for each time that a document is taken, with its
     ``shard``; every shard is one partition in random order."""
+    shards = shards or shard_count(docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0)
     taken = mix(docs, shards).select(*docs.columns, F.posexplode("shards").alias("__nth", "shard"))
     return taken.repartitionById(shards, F.col("shard")).sortWithinPartitions(_unit("doc_id", "__nth")).drop("__nth")
 

@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stallworks.llm.mixing import mix, mixture, split_quotas, targets
+from stallworks.llm.mixing import mix, mixture, shard_count, split_quotas, targets
 
 
 def shared_out(sizes, weights=(5, 2, 1), most=3):
@@ -77,3 +77,7 @@ def test_odd_documents(spark, odd_docs):
     assert len(out) == 8 and all(r.taken <= 3 * r["size"] for r in out)
     assert {r["size"] for r in out if not (r.text or "").strip()} == {0}
     assert mix(odd_docs.limit(0)).count() == 0 and mixture(odd_docs.limit(0)).count() == 0
+
+
+def test_the_number_of_shards_grows_with_the_words():
+    assert [shard_count(n) for n in (0, 10**9, 10**10, 10**13)] == [64, 64, 512, 2**19]

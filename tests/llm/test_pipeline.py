@@ -26,3 +26,12 @@ def test_unlike_documents_stay_without_an_id_or_with_a_shared_one(spark, odd_doc
 
 def test_odd_documents_pass_all_stages(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
+
+
+def test_leaks_go_by_id_and_text(spark, odd_docs, tmp_path):
+    question = "Which bakery sells more loaves before noon, and how many of them are left when it closes?"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    row = odd_docs.where("doc_id = 5").limit(1)
+    leaks = row.withColumn("text", F.lit(f"So. {question}")).unionByName(row.withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit(question)}))
+    out = corpus_pipeline.drop_leaks(spark, odd_docs.unionByName(leaks), str(tmp_path))
+    assert sorted(map(str, out.collect())) == sorted(map(str, odd_docs.select(out.columns).collect()))
