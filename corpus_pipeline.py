@@ -43,9 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
-    found = decontamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.select(COLUMNS).join(materialize(spark, found), "doc_id", "left_anti").select(COLUMNS)
+    """Documents that hold no benchmark question.  Rows are told apart by id and text,
+    as for near-duplicates."""
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    found = decontamination.leaks(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(materialize(spark, found.select(F.col("doc_id").alias("row")).distinct()), "row", "left_anti").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
