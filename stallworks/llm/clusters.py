@@ -60,14 +60,9 @@ class SortedLists:
         while len(active):
             x, low, high = vectors[active], below[active], above[active]
             down, up = x - self.values[dims, low], self.values[dims, high] - x
-            lower = down <= up
-            frontier = np.minimum(down, up)
-            # a list at its end has shown all centroids, so none is left to be found
-            open_rows = np.flatnonzero((frontier < _FAR >> 1).all(axis=1))
-            best = distances[active[open_rows]].min(axis=1)
-            going = open_rows[(frontier[open_rows] ** 2).sum(axis=1) <= best]
-            active = active[going]
-            lower, low, high = lower[going], low[going], high[going]
+            unseen = (distances[active] == _FAR).any(axis=1)  # or its lists may be at their ends
+            going = unseen & ((np.minimum(down, up) ** 2).sum(axis=1) <= distances[active].min(axis=1))
+            active, lower, low, high = active[going], (down <= up)[going], low[going], high[going]
             come_up = np.zeros((len(active), k), bool)
             np.put_along_axis(come_up, self.order[dims, np.where(lower, low, high) - 1], True, axis=1)
             row, centroid = np.nonzero(come_up & (distances[active] == _FAR))
