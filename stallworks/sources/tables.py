@@ -6,14 +6,17 @@ being cast or guessed.  ``SnapshotStore`` writes a set of tables as one
 snapshot folder that becomes visible only once every table in it has
 been written: readers take the newest folder carrying a manifest, so a
 job stopped midway leaves nothing visible and the previous snapshot
-stays readable.
+stays readable.  A long-running job can expire the snapshots it made
+itself; a snapshot held by a reader stays until it is let go.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,46 +85,61 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, p, jvm
 
 
-MANIFEST = "_manifest"
+MANIFEST, HOLDS = "_manifest", "_holds"
 # Tables of one snapshot written at the same time.
 WRITERS = 4
 
 
 @dataclass
 class Published:
-    """A published snapshot: its folder and the row count of each table."""
+    """A snapshot: its folder and the row count of each dataset in it."""
 
+    spark: SparkSession = field(repr=False)
     path: str
     rows: dict[str, int] = field(default_factory=dict)
 
+    def write(self, name: str, df: DataFrame, format: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write one dataset into the snapshot's folder and return it as read back."""
+        target = f"{self.path}/{name}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).format(format).save(target)
+        written = self.spark.read.format(format).load(target)
+        self.rows[name] = written.count()
+        return written
+
 
 class SnapshotStore:
-    """Versioned snapshots of a set of tables under one folder."""
+    """Versioned snapshots of a set of datasets under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[str] = []
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "SnapshotStore":
         return cls(spark, f"{shared_dir(spark)}/stallworks/{job}")
 
-    def _snapshot_ids(self) -> list[str]:
-        fs, p, jvm = _hadoop_fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        ids = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("snap-"):
-                m = jvm.org.apache.hadoop.fs.Path(st.getPath(), f"{MANIFEST}/_SUCCESS")
-                if fs.exists(m):
-                    ids.append(name)
-        return sorted(ids)
+    def _exists(self, path: str) -> bool:
+        fs, p, _ = _hadoop_fs(self.spark, path)
+        return fs.exists(p)
+
+    def _delete(self, path: str) -> None:
+        fs, p, _ = _hadoop_fs(self.spark, path)
+        fs.delete(p, True)
+
+    def _visible(self, path: str) -> bool:
+        return self._exists(f"{path}/{MANIFEST}/_SUCCESS")
+
+    def snapshots(self) -> list[str]:
+        """Folders of the published snapshots, oldest first."""
+        fs, p, _ = _hadoop_fs(self.spark, self.root)
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        paths = [f"{self.root}/{name}" for name in sorted(names) if name.startswith("snap-")]
+        return [path for path in paths if self._visible(path)]
 
     def latest(self) -> str | None:
-        ids = self._snapshot_ids()
-        return f"{self.root}/{ids[-1]}" if ids else None
+        paths = self.snapshots()
+        return paths[-1] if paths else None
 
     def read(self, name: str, snapshot: str | None = None) -> DataFrame:
         snap = snapshot or self.latest()
@@ -129,30 +147,68 @@ class SnapshotStore:
             raise FileNotFoundError(f"no published snapshot under {self.root}")
         return self.spark.read.parquet(f"{snap}/{name}")
 
+    @contextmanager
+    def draft(self) -> Iterator[Published]:
+        """A new snapshot to write datasets of any format into.
+
+        The manifest is written when the block ends without an error; until
+        it exists the folder is not a snapshot, so a stopped job leaves
+        nothing visible."""
+        new = Published(self.spark, f"{self.root}/snap-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+        yield new
+        manifest = self.spark.createDataFrame(list(new.rows.items()), "table_name string, rows_written bigint")
+        manifest.coalesce(1).write.mode("errorifexists").json(f"{new.path}/{MANIFEST}")
+        self._made.append(new.path)
+
     def publish(self, frames: dict[str, DataFrame], order: list[str] | None = None) -> Published:
-        """Write every frame into a new snapshot folder, then its manifest.
-
-        The manifest is written last; until it exists the folder is not a
-        snapshot, so a stopped job leaves nothing visible.  Each dataset is
-        counted from what was written.
-        """
-        sid = f"snap-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{sid}"
+        """Write every frame into one new snapshot, several at a time."""
         names = [n for n in (order or []) if n in frames] + [n for n in frames if n not in (order or [])]
+        with self.draft() as new, ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            list(pool.map(lambda name: new.write(name, frames[name]), names))
+        return new
+
+    @contextmanager
+    def hold(self, snapshot: str | None = None) -> Iterator[str]:
+        """Keep a snapshot (the latest by default) from expiring while it is read.
 
-        def write(name: str) -> int:
-            frames[name].write.mode("errorifexists").parquet(f"{path}/{name}")
-            return self.spark.read.parquet(f"{path}/{name}").count()
-
-        # Tables of one snapshot are independent, so their writes run as
-        # concurrent Spark jobs; the manifest still comes strictly last.
-        with ThreadPoolExecutor(max_workers=min(WRITERS, len(names)) or 1) as pool:
-            rows = dict(zip(names, pool.map(write, names)))
-        manifest = self.spark.createDataFrame(
-            [(n, rows[n]) for n in names], "table_name string, rows_written bigint"
-        )
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{path}/{MANIFEST}")
-        return Published(path, rows)
+        The mark lies in the snapshot's folder, so it counts for every job
+        that shares the folder.  A reader that is lost leaves its mark, and
+        the snapshot stays."""
+        snap = snapshot or self.latest()
+        if snap is None:
+            raise FileNotFoundError(f"no published snapshot under {self.root}")
+        mark = f"{snap}/{HOLDS}/{uuid.uuid4().hex}"
+        fs, p, _ = _hadoop_fs(self.spark, mark)
+        fs.create(p).close()
+        try:
+            if not self._visible(snap):
+                raise FileNotFoundError(f"{snap} has expired")
+            yield snap
+        finally:
+            self._delete(mark)
+
+    def _held(self, snapshot: str) -> bool:
+        fs, p, _ = _hadoop_fs(self.spark, f"{snapshot}/{HOLDS}")
+        return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+    def expire(self, keep: int = 2) -> list[str]:
+        """Delete the snapshots that this store published, but for the newest
+        ``keep`` of the folder and those being read; return the deleted ones.
+
+        Snapshots of other jobs and earlier runs are never touched.  The
+        manifest goes first: whoever takes hold of the snapshot after that
+        finds it expired, and whoever did before is seen by the second look."""
+        if keep < 1:
+            raise ValueError("keep at least one snapshot")
+        spared = self.snapshots()[-keep:]
+        gone = []
+        for snap in [s for s in self._made if s not in spared and not self._held(s)]:
+            self._delete(f"{snap}/{MANIFEST}")
+            if not self._held(snap):
+                self._delete(snap)
+                self._made.remove(snap)
+                gone.append(snap)
+        return gone
 
 
 LOAD_SNAPSHOT_SQL = "\nUNION ALL\n".join(

@@ -95,3 +95,35 @@ def test_snapshot_is_visible_only_when_complete(spark, sf001):
     assert store.latest() is None
     pub = store.publish({"t": df})
     assert store.latest() == pub.path and store.read("t").count() == 3
+
+
+def new_store(spark):
+    return SnapshotStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_a_stopped_write_leaves_nothing_visible(spark):
+    store, rows = new_store(spark), spark.range(3)
+    with pytest.raises(RuntimeError):
+        with store.draft() as new:
+            new.write("t", rows)
+            raise RuntimeError("stopped midway, as a test")
+    assert store.latest() is None
+    with store.draft() as new:
+        assert new.write("lines", rows.selectExpr("string(id) AS value"), "text").count() == 3
+        assert store.latest() is None
+    assert store.latest() == new.path and new.rows == {"lines": 3}
+
+
+def test_expiry_spares_the_newest_and_those_being_read(spark):
+    store, rows = new_store(spark), spark.range(2)
+    others = SnapshotStore(spark, store.root).publish({"t": rows}).path
+    made = [store.publish({"t": rows}).path for _ in range(4)]
+    with store.hold(made[0]) as held:
+        assert store.expire(keep=2) == [made[1]]
+        assert store.read("t", held).count() == 2
+    assert store.snapshots() == [others, made[0], made[2], made[3]]
+    assert store.expire(keep=2) == [made[0]]
+    assert store.snapshots() == [others, made[2], made[3]]  # another store's snapshot is never deleted
+    with pytest.raises(FileNotFoundError):
+        with store.hold(made[0]):
+            pass
