@@ -8,6 +8,9 @@ a request handler); ``all`` mode reports every failing field, plus every
 field the rule set does not know, sorted (a schema validator that does
 not stop early and allows no unknown keys).  A malformed body fails as
 ``body`` alone in both modes.
+
+``problems`` tells each failing field with the value that was sent and
+what the rule expects, for whoever has to answer or repair the request.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 class Rule:
     field: str
     failed: Column
+    expects: str = "is missing or not allowed"
 
 
 @dataclass
@@ -40,21 +44,41 @@ class Validated:
         return self.results.where(~F.col("valid"))
 
 
-def error_fields(rules: list[Rule], mode: str = "first", known: list[str] | None = None,
-                 payload: str = "payload", malformed: str = "malformed") -> Column:
+def problems(rules: list[Rule], mode: str = "first", known: list[str] | None = None,
+             payload: str = "payload", malformed: str = "malformed") -> Column:
+    """The broken rules as an array of (field, value, message).
+
+    Several rules of one field may fail together; each gives its own message."""
     if mode not in ("first", "all"):
         raise ValueError("mode must be 'first' or 'all'")
-    failures = F.array_compact(
-        F.array(*[F.when(F.coalesce(r.failed, F.lit(True)), F.lit(r.field)) for r in rules])
-    ) if rules else F.array().cast("array<string>")
+
+    def problem(name: Column, message: str) -> Column:
+        return F.struct(name.alias("field"), F.element_at(F.col(payload), name).alias("value"),
+                        F.concat_ws(" ", name, F.lit(message)).alias("message"))
+
+    body = F.array(F.struct(F.lit("body").alias("field"), F.lit(None).cast("string").alias("value"),
+                            F.lit("body can't be read").alias("message")))
+    found = F.array_compact(F.array(*[
+        F.when(F.coalesce(r.failed, F.lit(True)), problem(F.lit(r.field), r.expects)) for r in rules
+    ])) if rules else F.filter(body, lambda _: F.lit(False))
     if mode == "first":
-        errs = F.slice(failures, 1, 1)
+        found = F.slice(found, 1, 1)
     else:
         if known is not None:
             unknown = F.array_except(F.map_keys(F.col(payload)), F.array(*[F.lit(k) for k in known]))
-            failures = F.concat(failures, unknown)
-        errs = F.array_sort(F.array_distinct(failures))
-    return F.when(F.col(malformed), F.array(F.lit("body"))).otherwise(errs)
+            found = F.concat(found, F.transform(unknown, lambda name: problem(name, "is not a field of this request")))
+        found = F.array_sort(F.array_distinct(found))
+    return F.when(F.col(malformed), body).otherwise(found)
+
+
+def error_fields(rules: list[Rule], mode: str = "first", known: list[str] | None = None,
+                 payload: str = "payload", malformed: str = "malformed") -> Column:
+    """The names of the failing fields."""
+    return fields_of(problems(rules, mode, known, payload, malformed))
+
+
+def fields_of(found: Column) -> Column:
+    return F.array_distinct(F.transform(found, lambda p: p["field"]))
 
 
 def run_rules(df: DataFrame, rules: list[Rule], mode: str = "first", known: list[str] | None = None) -> DataFrame:

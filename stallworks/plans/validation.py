@@ -23,9 +23,9 @@ from stallworks.functions.rules import (
     INSPECTION_STATUSES,
     PAYMENT_METHODS,
 )
-from stallworks.operators.validate import Rule, Validated, error_fields, run_rules
-from stallworks.sources.requests import requests
-from stallworks.sources.tables import Tables
+from stallworks.operators.validate import Rule, Validated, fields_of, problems, run_rules
+from stallworks.sources.requests import computed_once, requests
+from stallworks.sources.tables import SnapshotStore, Tables
 
 def v(name: str) -> Column:
     return field(F.col("payload"), name)
@@ -62,6 +62,13 @@ def not_in(c: Column, values: list[str]) -> Column:
     return ~F.coalesce(c.isin(values), F.lit(False))
 
 
+A_DATE = "must be a date written as YYYY-MM-DD"
+
+
+def one_of(values: list[str]) -> str:
+    return "must be one of: " + ", ".join(values)
+
+
 def at_most_two_decimals(c: Column) -> Column:
     return js_trim(c).rlike(r"^[+-]?[0-9]*(\.[0-9]{0,2})?$") | js_trim(c).rlike(r"^[+-]?[0-9]+\.[0-9]{0,2}0*$")
 
@@ -76,9 +83,9 @@ PRODUCT_ROUTES = ["POST /api/products", "PUT /api/products/:id"]
 def product_rules() -> list[Rule]:
     price = leading_number(v("basePrice"))
     return [
-        Rule("stallId", ~has("stallId") | leading_int(v("stallId")).isNull()),
-        Rule("name", ~has("name") | ~is_text("name") | (trimmed_len("name") < 2)),
-        Rule("basePrice", ~has("basePrice") | price.isNull() | (price < 0)),
+        Rule("stallId", ~has("stallId") | leading_int(v("stallId")).isNull(), "must be a number"),
+        Rule("name", ~has("name") | ~is_text("name") | (trimmed_len("name") < 2), "must have at least 2 characters"),
+        Rule("basePrice", ~has("basePrice") | price.isNull() | (price < 0), "must be a number of at least 0"),
     ]
 
 
@@ -99,10 +106,10 @@ def _optional_text(name: str, limit: int) -> Column:
 def menu_rules() -> list[Rule]:
     price = numeric(v("basePrice"))
     return [
-        Rule("name", ~is_text("name") | (trimmed_len("name") < 1) | (trimmed_len("name") > 100)),
-        Rule("description", _optional_text("description", 500)),
-        Rule("imagePath", _optional_text("imagePath", 300)),
-        Rule("basePrice", price.isNull() | (F.round(price, 2) <= 0)),
+        Rule("name", ~is_text("name") | (trimmed_len("name") < 1) | (trimmed_len("name") > 100), "must be text of 1 to 100 characters"),
+        Rule("description", _optional_text("description", 500), "must be text of at most 500 characters"),
+        Rule("imagePath", _optional_text("imagePath", 300), "must be text of at most 300 characters"),
+        Rule("basePrice", price.isNull() | (F.round(price, 2) <= 0), "must be a price above 0"),
     ]
 
 
@@ -121,9 +128,9 @@ def whole(name: str) -> Column:
 def cart_rules(is_add: Column) -> list[Rule]:
     qty = whole("quantity")
     return [
-        Rule("productId", is_add & whole("productId").isNull()),
-        Rule("quantity", is_add & has("quantity") & (qty.isNull() | (qty < 1))),
-        Rule("quantity", ~is_add & (qty.isNull() | (qty < 1))),
+        Rule("productId", is_add & whole("productId").isNull(), "must be a number"),
+        Rule("quantity", is_add & has("quantity") & (qty.isNull() | (qty < 1)), "must be at least 1 if it is given"),
+        Rule("quantity", ~is_add & (qty.isNull() | (qty < 1)), "must be at least 1"),
     ]
 
 
@@ -404,12 +411,15 @@ SELECT seq, len(error_fields) = 0 AS valid, error_fields, CASE WHEN len(error_fi
 """
 
 
-def validate_checkouts(log: DataFrame) -> Validated:
-    rules = [
-        Rule("paymentMethod", not_in(v("paymentMethod"), PAYMENT_METHODS)),
-        Rule("fulfillment", not_in(v("fulfillment"), FULFILLMENTS)),
+def checkout_rules() -> list[Rule]:
+    return [
+        Rule("paymentMethod", not_in(v("paymentMethod"), PAYMENT_METHODS), one_of(PAYMENT_METHODS)),
+        Rule("fulfillment", not_in(v("fulfillment"), FULFILLMENTS), one_of(FULFILLMENTS)),
     ]
-    return Validated(_results(run_rules(requests(log, [CHECKOUT_ROUTE]), rules, "first")))
+
+
+def validate_checkouts(log: DataFrame) -> Validated:
+    return Validated(_results(run_rules(requests(log, [CHECKOUT_ROUTE]), checkout_rules(), "first")))
 
 
 PROMO_ROUTES = ["POST /api/promos", "PUT /api/promos/:id"]
@@ -423,15 +433,17 @@ def promo_rules() -> list[Rule]:
         | ((kind("isActive") == "number") & numeric(v("isActive")).isin([0.0, 1.0]))
     )
     return [
-        Rule("code", ~is_text("code") | ~js_trim(v("code")).rlike("^[A-Za-z0-9]{3,50}$")),
-        Rule("discountType", not_in(v("discountType"), DISCOUNT_TYPES)),
+        Rule("code", ~is_text("code") | ~js_trim(v("code")).rlike("^[A-Za-z0-9]{3,50}$"),
+             "must be 3 to 50 letters and digits"),
+        Rule("discountType", not_in(v("discountType"), DISCOUNT_TYPES), one_of(DISCOUNT_TYPES)),
         Rule(
             "discountValue",
             value.isNull() | (value <= 0) | ((v("discountType") == "percent") & (value > 100)),
+            "must be above 0, and at most 100 for a percentage",
         ),
-        Rule("expiryDate", real_date(v("expiryDate")).isNull()),
-        Rule("usageLimit", limit.isNull() | (limit < 1)),
-        Rule("isActive", has("isActive") & ~F.coalesce(active_ok, F.lit(False))),
+        Rule("expiryDate", real_date(v("expiryDate")).isNull(), A_DATE),
+        Rule("usageLimit", limit.isNull() | (limit < 1), "must be at least 1"),
+        Rule("isActive", has("isActive") & ~F.coalesce(active_ok, F.lit(False)), "must be true, false, 1 or 0"),
     ]
 
 
@@ -463,12 +475,13 @@ def agreement_rules() -> list[Rule]:
     rent_bad_rental = rent.isNull() | (rent <= 0) | ~at_most_two_decimals(v("monthlyRent"))
     rent_bad_other = has("monthlyRent") & (rent.isNull() | (rent < 0) | ~at_most_two_decimals(v("monthlyRent")))
     return [
-        Rule("name", ~is_text("name") | (trimmed_len("name") < 1) | (trimmed_len("name") > 150)),
-        Rule("agreementType", not_in(v("agreementType"), AGREEMENT_TYPES)),
-        Rule("startDate", start.isNull()),
-        Rule("expiryDate", expiry.isNull() | (start.isNotNull() & (expiry <= start))),
-        Rule("monthlyRent", F.when(rental, rent_bad_rental).otherwise(rent_bad_other)),
-        Rule("status", has("status") & not_in(v("status"), AGREEMENT_STATUSES)),
+        Rule("name", ~is_text("name") | (trimmed_len("name") < 1) | (trimmed_len("name") > 150), "must be text of 1 to 150 characters"),
+        Rule("agreementType", not_in(v("agreementType"), AGREEMENT_TYPES), one_of(AGREEMENT_TYPES)),
+        Rule("startDate", start.isNull(), A_DATE),
+        Rule("expiryDate", expiry.isNull() | (start.isNotNull() & (expiry <= start)), "must be a date after startDate"),
+        Rule("monthlyRent", F.when(rental, rent_bad_rental).otherwise(rent_bad_other),
+             "must be an amount with at most two decimals, and above 0 for a rental"),
+        Rule("status", has("status") & not_in(v("status"), AGREEMENT_STATUSES), one_of(AGREEMENT_STATUSES)),
     ]
 
 
@@ -477,6 +490,7 @@ def validate_agreements(log: DataFrame) -> Validated:
     return Validated(_results(r))
 
 
+OPEN_ROLES = ["customer", "vendor"]  # roles that a new account may choose
 SIGNUP, PROFILE = "POST /api/auth/signup", "PUT /api/auth/me"
 EMAIL_PATTERN = r"^[^\s@]+@([A-Za-z0-9-]+\.)+[A-Za-z0-9-]+$"
 
@@ -484,11 +498,11 @@ EMAIL_PATTERN = r"^[^\s@]+@([A-Za-z0-9-]+\.)+[A-Za-z0-9-]+$"
 def user_rules(signup: bool) -> list[Rule]:
     email = js_trim(v("email"))
     rules = [
-        Rule("name", ~is_text("name") | (trimmed_len("name") < 2) | (trimmed_len("name") > 100)),
-        Rule("email", ~is_text("email") | (F.char_length(email) > 255) | ~email.rlike(EMAIL_PATTERN)),
+        Rule("name", ~is_text("name") | (trimmed_len("name") < 2) | (trimmed_len("name") > 100), "must be text of 2 to 100 characters"),
+        Rule("email", ~is_text("email") | (F.char_length(email) > 255) | ~email.rlike(EMAIL_PATTERN), "must be an email address"),
     ]
     if signup:
-        rules.append(Rule("role", has("role") & not_in(v("role"), ["customer", "vendor"])))
+        rules.append(Rule("role", has("role") & not_in(v("role"), OPEN_ROLES), one_of(OPEN_ROLES)))
     return rules
 
 
@@ -508,9 +522,9 @@ FEEDBACK_CREATE, FEEDBACK_EDIT = "POST /api/feedback", "PUT /api/feedback/:id"
 def feedback_rules(create: Column) -> list[Rule]:
     rating = numeric(v("rating"))
     return [
-        Rule("stallId", create & falsy("stallId")),
-        Rule("userId", create & falsy("userId")),
-        Rule("rating", ~has("rating") | rating.isNull() | (rating < 1) | (rating > 5)),
+        Rule("stallId", create & falsy("stallId"), "is required"),
+        Rule("userId", create & falsy("userId"), "is required"),
+        Rule("rating", ~has("rating") | rating.isNull() | (rating < 1) | (rating > 5), "must be a number from 1 to 5"),
     ]
 
 
@@ -524,10 +538,10 @@ COMPLAINT_CREATE, COMPLAINT_STATUS = "POST /api/complaints", "PUT /api/complaint
 
 def complaint_rules(create: Column) -> list[Rule]:
     return [
-        Rule("stallId", create & falsy("stallId")),
-        Rule("userId", create & falsy("userId")),
-        Rule("description", create & falsy("description")),
-        Rule("status", ~create & (~has("status") | (v("status") == ""))),
+        Rule("stallId", create & falsy("stallId"), "is required"),
+        Rule("userId", create & falsy("userId"), "is required"),
+        Rule("description", create & falsy("description"), "is required"),
+        Rule("status", ~create & (~has("status") | (v("status") == "")), "is required"),
     ]
 
 
@@ -554,11 +568,11 @@ def with_known_stalls(df: DataFrame, stalls: DataFrame) -> DataFrame:
 def inspection_rules() -> list[Rule]:
     stall = _stall_number()
     return [
-        Rule("stallId", ~has("stallId") | stall.isNull() | (stall == 0)),
-        Rule("officerName", ~is_text("officerName") | (trimmed_len("officerName") == 0)),
-        Rule("scheduledDate", real_date(v("scheduledDate")).isNull()),
-        Rule("status", has("status") & not_in(v("status"), INSPECTION_STATUSES)),
-        Rule("stallId", ~F.col("stall_exists")),
+        Rule("stallId", ~has("stallId") | stall.isNull() | (stall == 0), "must be a number"),
+        Rule("officerName", ~is_text("officerName") | (trimmed_len("officerName") == 0), "is required"),
+        Rule("scheduledDate", real_date(v("scheduledDate")).isNull(), A_DATE),
+        Rule("status", has("status") & not_in(v("status"), INSPECTION_STATUSES), one_of(INSPECTION_STATUSES)),
+        Rule("stallId", ~F.col("stall_exists"), "names no stored stall"),
     ]
 
 
@@ -574,13 +588,13 @@ def grade_rules() -> list[Rule]:
     stall = _stall_number()
     vf, vt = real_date(v("validFrom")), real_date(v("validTo"))
     return [
-        Rule("stallId", ~has("stallId") | stall.isNull() | (stall == 0)),
-        Rule("grade", ~has("grade") | not_in(F.upper(v("grade")), GRADES)),
-        Rule("validFrom", vf.isNull()),
-        Rule("validTo", vt.isNull()),
-        Rule("validTo", vt <= vf),
-        Rule("stallId", ~F.col("stall_exists")),
-        Rule("inspectionId", has("inspectionId") & ~F.col("inspection_exists")),
+        Rule("stallId", ~has("stallId") | stall.isNull() | (stall == 0), "must be a number"),
+        Rule("grade", ~has("grade") | not_in(F.upper(v("grade")), GRADES), one_of(GRADES)),
+        Rule("validFrom", vf.isNull(), A_DATE),
+        Rule("validTo", vt.isNull(), A_DATE),
+        Rule("validTo", vt <= vf, "must be after validFrom"),
+        Rule("stallId", ~F.col("stall_exists"), "names no stored stall"),
+        Rule("inspectionId", has("inspectionId") & ~F.col("inspection_exists"), "names no stored inspection"),
     ]
 
 
@@ -625,10 +639,7 @@ validate_grades_job = _job(validate_grades, "stalls", "inspections")
 ROUTE_RULES = {
     "products": (PRODUCT_ROUTES, lambda: product_rules(), None),
     "menu_items": (MENU_ROUTES, lambda: menu_rules(), MENU_FIELDS),
-    "checkouts": ([CHECKOUT_ROUTE], lambda: [
-        Rule("paymentMethod", not_in(v("paymentMethod"), PAYMENT_METHODS)),
-        Rule("fulfillment", not_in(v("fulfillment"), FULFILLMENTS)),
-    ], None),
+    "checkouts": ([CHECKOUT_ROUTE], lambda: checkout_rules(), None),
     "promos": (PROMO_ROUTES, lambda: promo_rules(), None),
     "agreements": (AGREEMENT_ROUTES, lambda: agreement_rules(), AGREEMENT_FIELDS),
     "feedback": ([FEEDBACK_CREATE, FEEDBACK_EDIT], lambda: feedback_rules(F.col("route") == FEEDBACK_CREATE), None),
@@ -642,22 +653,44 @@ ROUTE_RULES = {
 }
 
 
+# Body fields that are never stored with a checked request.
+SECRET_FIELDS = ["password"]
+
+
 def validate_rules(log: DataFrame, stalls: DataFrame, inspections: DataFrame, mode: str = "all") -> Validated:
     """Run every route's rule set over the whole log in one mode, decoding it once.
 
     In ``all`` mode every failing field of a request is listed; in
     ``first`` mode only the first.  Unknown fields count only in ``all``
-    mode and only for rule sets that list their fields.
+    mode and only for rule sets that list their fields.  Each request keeps
+    who sent it, its path parameter and its fields, and each problem its
+    value and a message; passwords are left out of both.  A body that can't
+    be read has no fields: look it up in the log by ``seq``.
     """
     r = requests(log, [route for routes, _, _ in ROUTE_RULES.values() for route in routes])
     r = with_known_inspections(with_known_stalls(r, stalls), inspections)
-    rule_set, errors = F, F
+    rule_sets, found = [], []
     for name, (routes, rules, known) in ROUTE_RULES.items():
         here = F.col("route").isin(routes)
-        rule_set = rule_set.when(here, F.lit(name))
-        errors = errors.when(here, error_fields(rules(), mode, known if mode == "all" else None))
-    r = r.select("seq", "route", rule_set.alias("rule_set"), errors.alias("error_fields"))
-    return Validated(r.select("seq", "route", "rule_set", (F.size("error_fields") == 0).alias("valid"), "error_fields"))
-
-
-validate_rules_job = _job(validate_rules, "stalls", "inspections")
+        rule_sets.append(F.when(here, F.lit(name)))
+        found.append(F.when(here, problems(rules(), mode, known if mode == "all" else None)))
+    r = computed_once(r, {"found": F.coalesce(*found)})
+    secret = lambda name: name.isin(SECRET_FIELDS)
+    shown = F.transform(F.col("found"), lambda p: p.withField("value", F.when(~secret(p["field"]), p["value"])))
+    return Validated(r.select(
+        "seq", "route", F.coalesce(*rule_sets).alias("rule_set"), (F.size("found") == 0).alias("valid"),
+        fields_of(F.col("found")).alias("error_fields"), "received_at", "user_id", "path_param",
+        F.map_filter("payload", lambda name, _: ~secret(name)).alias("fields"), shown.alias("problems"),
+    ))
+
+
+def validate_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check every write request of the log and publish accepted and rejected ones apart.
+
+    Both lie in one dataset partitioned by ``valid``, so they come from one
+    pass over the log, and a reader of the rejected requests opens only theirs."""
+    t = Tables(spark, root)
+    checked = validate_rules(t.request_log, t.stalls, t.inspections).results
+    with SnapshotStore.for_job(spark, "checked_requests").draft() as new:
+        written = new.write("requests", checked, partition_by=("valid",))
+    return written.withColumn("valid", F.col("valid").cast("boolean")).select(*checked.columns)
