@@ -4,16 +4,21 @@
 length and value rule as one row per violation; ``check_references``
 counts, per parent reference, the child rows whose parent exists and the
 orphans, and keeps the orphan rows themselves.  A NULL passes every rule.
-Each rule is a filter or an anti-join against a distinct key set, so the
-audit is one scan per rule and shuffles only on the keys.
+Value rules of one table share a scan.  References are checked per parent:
+the columns of all tables that point to it are joined with its keys at
+once, and the counts first shrink to one row per referenced value, so a
+stall that a third of all rows point to costs no more than any other.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallworks.functions.rules import AGREEMENT_STATUSES, AGREEMENT_TYPES, DISCOUNT_TYPES, GRADES, GROUP_TYPES, INSPECTION_STATUSES, ORDER_STATUSES, ROLES
+from stallworks.operators.batches import materialize
 from stallworks.schemas import key_of
 from stallworks.sources.tables import SnapshotStore, Tables
 
@@ -35,6 +40,11 @@ REFERENCES = [
     ("hygiene_grades", "inspection_id", "inspections"),
 ]
 
+OPTION_OF_LINE = "addons.option_id"  # the options chosen in a cart line
+AUDITED_REFERENCES = [
+    *REFERENCES, ("complaints", "stall_id", "stalls"), ("cart_items", OPTION_OF_LINE, "addon_options"),
+]
+
 # Character limits of text columns (code points), and where a table allows more.
 LENGTH_LIMITS = {"name": 100, "description": 500, "image_path": 300, "remarks": 500, "comment": 1000}
 OWN_LIMITS = {("agreements", "name"): 150, ("complaints", "description"): 1000}
@@ -81,9 +91,35 @@ def row_checks() -> list[tuple[str, str, Column]]:
     ]
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+def _by_parent(references: list[tuple[str, str, str]]) -> dict[str, list[tuple[str, str]]]:
+    out: dict[str, list[tuple[str, str]]] = {}
+    for child, column, parent in references:
+        out.setdefault(parent, []).append((child, column))
+    return out
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _parent_keys(t: Tables, parent: str) -> DataFrame:
+    return getattr(t, parent).select(F.col(key_of(parent)).alias("ref")).distinct()
+
+
+def reference_violations(t: Tables) -> DataFrame:
+    """The rows whose parent is missing, as audit rows: one join per parent table."""
+    def pointing(child: str, column: str) -> DataFrame:
+        rows = getattr(t, child)
+        ref = F.explode(column) if column == OPTION_OF_LINE else F.col(column)
+        return rows.select(
+            F.lit(child).alias("table_name"), F.col(key_of(child)).cast("string").alias("key_value"),
+            F.lit(column).alias("column_name"), F.lit("reference").alias("rule"), ref.alias("ref"),
+        ).where("ref IS NOT NULL")
+
+    return _union([
+        _union([pointing(*child) for child in children]).join(_parent_keys(t, parent), "ref", "left_anti").drop("ref")
+        for parent, children in _by_parent(AUDITED_REFERENCES).items()
+    ])
 
 
 def audit_constraints(t: Tables) -> DataFrame:
@@ -93,12 +129,7 @@ def audit_constraints(t: Tables) -> DataFrame:
         key = key_of(table)
         dup = df.groupBy(key).count().where(F.col("count") > 1)
         parts.append(_violations(dup, table, key, "key", F.lit(True)))
-    for child, column, parent in [*REFERENCES, ("complaints", "stall_id", "stalls")]:
-        o = _orphans(getattr(t, child), column, getattr(t, parent), key_of(parent))
-        parts.append(_violations(o, child, column, "reference", F.lit(True)))
-    addon_opts = t.cart_items.select("cart_item_id", F.explode("addons.option_id").alias("option_id"))
-    o = _orphans(addon_opts, "option_id", t.addon_options, "option_id")
-    parts.append(_violations(o, "cart_items", "addons.option_id", "reference", F.lit(True)))
+    parts.append(reference_violations(t))
     codes = t.promo_codes.groupBy("code").count().where(F.col("count") > 1).select("code")
     parts.append(_violations(t.promo_codes.join(codes, "code", "left_semi"), "promo_codes", "code", "unique", F.lit(True)))
     emails = t.accounts.withColumn("lower_email", F.lower("email"))
@@ -116,44 +147,64 @@ def audit_constraints(t: Tables) -> DataFrame:
     for table, rules in row_rules.items():
         if rules:
             parts.append(_row_violations(getattr(t, table), table, rules))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return _union(parts).distinct()
 
 
 def audit_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     return audit_constraints(Tables(spark, root))
 
 
+def referenced_values(t: Tables) -> DataFrame:
+    """Each value of a reference column, how many rows hold it, and whether its parent exists.
+
+    A NULL reference counts as one whose parent exists."""
+    def values(child: str, column: str) -> DataFrame:
+        counted = getattr(t, child).groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
+        return counted.select(F.lit(child).alias("child_table"), F.lit(column).alias("column_name"), "ref", "n")
+
+    exists = (F.col("ref").isNull() | F.col("hit").isNotNull()).alias("parent_exists")
+    return _union([
+        _union([values(*child) for child in children])
+        .join(_parent_keys(t, parent).withColumn("hit", F.lit(True)), "ref", "left")
+        .select("child_table", "column_name", "ref", "n", exists)
+        for parent, children in _by_parent(REFERENCES).items()
+    ])
+
+
+def reference_counts(values: DataFrame) -> DataFrame:
+    """Passing and orphaned rows of each reference; an empty table has no row yet."""
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    found = values.groupBy("child_table", "column_name").agg(
+        total(F.col("parent_exists")).alias("passing"), total(~F.col("parent_exists")).alias("orphaned")
+    )
+    every = values.sparkSession.createDataFrame([r[:2] for r in REFERENCES], "child_table string, column_name string")
+    return every.join(found, ["child_table", "column_name"], "left").fillna(0, ["passing", "orphaned"])
+
+
+def orphan_rows(t: Tables, values: DataFrame) -> dict[str, DataFrame]:
+    """The child rows without a parent, per reference."""
+    lost = values.where(~F.col("parent_exists"))
+    out = {}
+    for child, column, _ in REFERENCES:
+        mine = lost.where((F.col("child_table") == child) & (F.col("column_name") == column)).select(F.col("ref").alias(column))
+        rows = getattr(t, child)
+        out[f"{child}__{column}"] = rows.join(mine, column, "left_semi").select(*rows.columns)
+    return out
+
+
 def check_references(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Passing and orphaned counts per reference, and the orphan rows."""
-    counts, orphan_rows = [], {}
-    for child, column, parent in REFERENCES:
-        c = getattr(t, child)
-        keys = getattr(t, parent).select(F.col(key_of(parent)).alias("__k")).distinct().withColumn("__hit", F.lit(True))
-        j = c.join(keys, F.col(column) == F.col("__k"), "left")
-        passes = F.col(column).isNull() | F.col("__hit").isNotNull()
-        counts.append(
-            j.agg(F.count(F.when(passes, 1)).alias("passing"), F.count(F.when(~passes, 1)).alias("orphaned")).select(
-                F.lit(child).alias("child_table"), F.lit(column).alias("column_name"), "passing", "orphaned"
-            )
-        )
-        orphan_rows[f"{child}__{column}"] = j.where(~passes).select(*c.columns)
-    out = counts[0]
-    for p in counts[1:]:
-        out = out.unionByName(p)
-    return out, orphan_rows
+    values = referenced_values(t)
+    return reference_counts(values), orphan_rows(t, values)
 
 
 def check_references_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts per reference; the orphan rows are published beside them."""
-    counts, orphans = check_references(Tables(spark, root))
+    t = Tables(spark, root)
+    values = materialize(spark, referenced_values(t))
     store = SnapshotStore.for_job(spark, "check_references")
-    frames = dict(orphans)
-    frames["counts"] = counts
-    pub = store.publish(frames, list(orphans) + ["counts"])
-    return store.read("counts", pub.path)
+    new = store.publish({**orphan_rows(t, values), "counts": reference_counts(values)})
+    return store.read("counts", new.path)
 
 
 CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
