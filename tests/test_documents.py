@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from stallworks.plans import carts, catalog
 from stallworks.sources.requests import decode_requests_job
+from stallworks.sources.tables import Tables
 from tests.oracle import duck
 
 
@@ -52,6 +53,28 @@ def test_lookup_by_key_rows(spark, sf01):
             assert doc is None
 
 
+def test_exported_lines_name_their_user(spark):
+    # Made-up users, one without an id and one with quotes in it.
+    docs = spark.createDataFrame([("u1", '{"total":1.50}'), (None, "{}"), ('a"}', "{}")], "user_id string, doc string")
+    lines = [json.loads(r.value) for r in carts.cart_json_lines(docs).collect()]
+    assert lines == [{"userId": "u1", "cart": {"total": 1.5}}, {"userId": None, "cart": {}}, {"userId": 'a"}', "cart": {}}]
+
+
+def test_rows_of_all_tables_are_looked_up_together(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    names = ["stalls", "products", "promo_codes", "cart_items", "feedback", "inspections", "hygiene_grades"]
+    tables = {name: getattr(t, name) for name in names}
+    stored = {name: {r[0] for r in table.select(table.columns[0]).collect()} - {None} for name, table in tables.items()}
+    probes = [(name, key) for name in names for key in [*sorted(stored[name])[:20], -1, -1, None]]
+    found = catalog.lookup_rows(tables, spark.createDataFrame(probes, "table_name string, key long")).collect()
+    assert sorted((r.table_name, r.key) for r in found) == sorted({p for p in probes if p[1] is not None})
+    for r in found:
+        assert r.found == (r.key in stored[r.table_name])
+        if r.found:
+            row = json.loads(r.row_json)
+            assert list(row) == tables[r.table_name].columns and row[tables[r.table_name].columns[0]] == r.key
+
+
 def test_decoded_json_bodies_match_a_json_parser(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     rows = duck(root).execute(
