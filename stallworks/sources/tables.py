@@ -85,6 +85,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, p, jvm
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder or file that the calling job made itself."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 MANIFEST, HOLDS = "_manifest", "_holds"
 # Tables of one snapshot written at the same time.
 WRITERS = 4
@@ -123,10 +129,6 @@ class SnapshotStore:
         fs, p, _ = _hadoop_fs(self.spark, path)
         return fs.exists(p)
 
-    def _delete(self, path: str) -> None:
-        fs, p, _ = _hadoop_fs(self.spark, path)
-        fs.delete(p, True)
-
     def _visible(self, path: str) -> bool:
         return self._exists(f"{path}/{MANIFEST}/_SUCCESS")
 
@@ -185,7 +187,7 @@ class SnapshotStore:
                 raise FileNotFoundError(f"{snap} has expired")
             yield snap
         finally:
-            self._delete(mark)
+            delete_folder(self.spark, mark)
 
     def _held(self, snapshot: str) -> bool:
         fs, p, _ = _hadoop_fs(self.spark, f"{snapshot}/{HOLDS}")
@@ -203,9 +205,9 @@ class SnapshotStore:
         spared = self.snapshots()[-keep:]
         gone = []
         for snap in [s for s in self._made if s not in spared and not self._held(s)]:
-            self._delete(f"{snap}/{MANIFEST}")
+            delete_folder(self.spark, f"{snap}/{MANIFEST}")
             if not self._held(snap):
-                self._delete(snap)
+                delete_folder(self.spark, snap)
                 self._made.remove(snap)
                 gone.append(snap)
         return gone

@@ -139,3 +139,18 @@ def test_completions(spark):
     assert got[5] == ("ok", "C", dt.date(2026, 7, 1), dt.date(2027, 7, 1))
     assert got[6][0] == "not_found"
     assert got[7][0] == "invalid"
+
+
+def test_options_of_add_requests(spark):
+    _, options = catalogue(spark)
+    reqs = log(spark, [
+        (1, "u", C.ADD_ROUTE, None, '{"productId": "1x", "optionIds": [2, "7", 2, 15, 9999, null, "egg", true]}'),
+        (2, "u", C.ADD_ROUTE, None, '{"productId": 1, "optionIds": 2}'),
+        (3, "u", C.ADD_ROUTE, None, '{"optionIds": [1]}'),
+    ])
+    found = {(r.seq, r.option_id): (r.label, r.price, r.product_id, r.belongs) for r in C.resolve_options(C.add_requests(reqs, text_options=True), options).collect()}
+    assert {k: v[:3] for k, v in found.items()} == {
+        (1, 2): ("Large", Decimal("0.50"), 1), (1, 7): ("Egg", Decimal("2.00"), 1), (1, 15): ("Less", Decimal("0.00"), 2),
+        (3, 1): ("Small", Decimal("0.00"), 1),
+    }
+    assert found[1, 2][3] and found[1, 7][3] and not found[1, 15][3] and not found[3, 1][3]
