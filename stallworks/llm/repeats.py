@@ -4,8 +4,11 @@ Equal strings of ``LENGTH`` bytes have their smallest hash of 32 bytes, their
 anchor, at the same place.  So the corpus is cut into contexts, each the bytes
 of all strings with the same anchor, and only contexts whose anchors have equal
 bytes can share strings.  Contexts that are all equal are copies as a whole; the
-others are sorted by their suffixes, to the depth of the wanted length; a string has a match before or after it in the corpus if its
-neighbour in suffix order agrees that far.
+others are sorted by their suffixes, to the depth of the wanted length, and equal
+ones by their place in the corpus.  In that order the previous smaller place of a
+string, its longest earlier factor, is the one just before it, if that agrees to
+the whole depth; a later match is the one just after.  All copies can go, or all
+but the first.
 """
 
 from __future__ import annotations
@@ -80,9 +83,10 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
         keys, reached = ranks[tied] * (n + 1) + ranks[tied + step], reached + step
 
 
-def matches(texts: Texts, several: np.ndarray) -> np.ndarray:
+def matches(texts: Texts, several: np.ndarray, keep_first: bool = False) -> np.ndarray:
     """Whether the string at each byte of a batch of contexts has a match: an
-    equal one earlier or later in the batch, or all of its context elsewhere."""
+    equal one earlier or later in the batch, or all of its context elsewhere.
+    With ``keep_first``, only earlier ones in the batch count."""
     text = texts.owners()
     start = np.flatnonzero(np.arange(len(texts.data)) + LENGTH <= texts.offsets[text + 1])
     ranks = suffix_ranks(texts.data, LENGTH)[start]
@@ -90,8 +94,9 @@ def matches(texts: Texts, several: np.ndarray) -> np.ndarray:
     same = ranks[order][1:] == ranks[order][:-1]
     found = np.zeros(len(texts.data), bool)
     found[start[order[1:][same]]] = True
-    found[start[order[:-1][same]]] = True
-    found[start[several[text[start]]]] = True
+    if not keep_first:
+        found[start[order[:-1][same]]] = True
+        found[start[several[text[start]]]] = True
     return found
 
 
@@ -105,9 +110,10 @@ def _runs(found: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.n
     return text[first], at[first] - base, at[last] - base + LENGTH
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     """``row``, ``begin`` and ``end`` of stretches of ``docs(row, text)`` covered by
-    strings that occur twice; they may overlap."""
+    strings that occur twice; they may overlap.  With ``keep_first``, the first place
+    of a string, by row and position, doesn't count."""
     spark = docs.sparkSession
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +124,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     places = docs.mapInArrow(cut, "row long, start long, length long, anchor long, context long")
     differ = (F.min("context") != F.max("context")).alias("differ")
-    repeated = materialize(spark, places.groupBy("anchor").agg(F.count("*").alias("n"), differ).where("n > 1").drop("n"))
+    first = [F.min(F.struct("row", "start")).alias("first")] if keep_first else []
+    repeated = materialize(spark, places.groupBy("anchor").agg(F.count("*").alias("n"), differ, *first).where("n > 1").drop("n"))
     places = materialize(spark, places.join(repeated, "anchor"))
-    copied = places.where("not differ").select("row", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end"))
+    copied = places.where("not differ")
+    if keep_first:
+        copied = copied.where(F.struct("row", "start") != F.col("first"))
+    copied = copied.select("row", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end"))
     places = places.where("differ")
     distinct = places.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "length")).alias("one"))
     wanted = materialize(spark, distinct.select("anchor", "context", "n", "one.*"))
+    firsts = wanted
     crowded = wanted.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
     wanted = join_small_groups(wanted, crowded, ["anchor"]).fillna(False, ["crowded"])
     asked = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "context", "n", "crowded", "start", "length")).alias("asked"))
@@ -135,10 +146,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             anchor, context, n, crowded, start, length = (f.to_numpy(zero_copy_only=False) for f in asked.flatten().flatten())
             begin = texts.offsets[owner] + start
             cuts = [texts.data[a : a + b].tobytes() for a, b in zip(begin, length)]
-            columns = [pa.array(anchor), pa.array(context), pa.array(n > 1), pa.array(crowded), pa.array(cuts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "context", "several", "crowded", "bytes"])
+            columns = [batch.column("row").take(pa.array(owner)), *map(pa.array, (start, anchor, context, n > 1, crowded)), pa.array(cuts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "start", "anchor", "context", "several", "crowded", "bytes"])
 
-    texts = docs.join(asked, "row").select("text", "asked").mapInArrow(read, "anchor long, context long, several boolean, crowded boolean, bytes binary")
+    texts = docs.join(asked, "row").select("row", "text", "asked").mapInArrow(read, "row long, start long, anchor long, context long, several boolean, crowded boolean, bytes binary")
     texts = materialize(spark, texts)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +166,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def found(rows: pa.RecordBatch) -> pa.RecordBatch:
         texts = Texts(rows.column("bytes"))
-        text, begin, end = _runs(matches(texts, rows.column("several").to_numpy(zero_copy_only=False)), texts)
+        text, begin, end = _runs(matches(texts, rows.column("several").to_numpy(zero_copy_only=False), keep_first), texts)
         at = pa.array(text)
         return pa.RecordBatch.from_arrays([rows.column("anchor").take(at), rows.column("context").take(at), pa.array(begin), pa.array(end)], ["anchor", "context", "begin", "end"])
 
@@ -169,31 +180,53 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 begin = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 start = texts.offsets[text] + begin
                 at, hashes = pa.array(text), SpanHasher(texts.data)(start, start + LENGTH)
-                columns = [*(rows.column(c).take(at) for c in ("anchor", "context", "several")), pa.array(begin), pa.array(hashes.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "context", "several", "begin", "string"])
+                columns = [*(rows.column(c).take(at) for c in ("row", "start", "anchor", "context", "several")), pa.array(begin), pa.array(hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "start", "anchor", "context", "several", "begin", "string"])
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = "anchor long, context long, begin long, end long"
-    usual = texts.where("not crowded").drop("crowded").repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, spans)
-    strings = texts.where("crowded").mapInArrow(single, "anchor long, context long, several boolean, begin long, string long")
-    twice = strings.groupBy("string").agg(F.sum(F.when(F.col("several"), 2).otherwise(1)).alias("n")).where("n > 1").select("string")
-    other = strings.join(twice, "string").select("anchor", "context", "begin", (F.col("begin") + LENGTH).alias("end"))
+    usual = texts.where("not crowded").drop("crowded").repartition(n, "anchor")
+    usual = usual.sortWithinPartitions("anchor", *(["row", "start"] if keep_first else [])).mapInArrow(compare, spans)
+    strings = texts.where("crowded").mapInArrow(single, "row long, start long, anchor long, context long, several boolean, begin long, string long")
+    place = F.struct("row", "start")
+    twice = strings.groupBy("string").agg(F.sum(F.when(F.col("several"), 2).otherwise(1)).alias("n"), *([F.min(place).alias("first")] if keep_first else []))
+    other = strings.join(twice.where("n > 1").drop("n"), "string")
+    if keep_first:
+        other = other.where(place != F.col("first"))
+    other = other.select("anchor", "context", "begin", (F.col("begin") + LENGTH).alias("end"))
     found_spans = materialize(spark, usual.unionByName(other))
+    if keep_first:  # matches inside the first place of each context; its other places are copies as a whole
+        later = places.join(firsts.select("anchor", "context", "row", "start"), ["anchor", "context", "row", "start"], "left_anti")
+        copied = copied.unionByName(later.select("row", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end")))
+        places = firsts
     inside = places.join(found_spans, ["anchor", "context"])
     return copied.unionByName(inside.select("row", *[(F.col("start") + F.col(c)).alias(c) for c in ("begin", "end")]))
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Rows numbered by document id, those without one last; equal rows share a number."""
+    ids = rows.select("doc_id", "row").distinct().orderBy(F.col("doc_id").asc_nulls_last(), "row")
+    numbers = materialize(rows.sparkSession, ids.select("row", F.monotonically_increasing_id().alias("number")))
+    return rows.join(numbers, "row").withColumn("row", F.col("number")).drop("number")
+
+
+def drop_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes that
     are left) of every document, without any byte that lies in a string of 200
     bytes found elsewhere too, in the same document or another.
 
     All copies go, judged on the texts as they came.  A null text counts as
-    empty.  Repeated rows are copies of each other."""
+    empty.  Repeated rows are copies of each other.
+
+    With ``keep_first``, a string stays where it comes first, by document id and
+    position, so each passage is left once.  Repeated rows then count as one document."""
     spark = docs.sparkSession
     row = F.xxhash64("doc_id", "text").alias("row")
     rows = docs.select("doc_id", row, F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(rows.select("row", "text")).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    if keep_first:
+        rows = _in_order(rows)
+    judged = rows.select("row", "text")
+    spans = repeated_spans(judged.dropDuplicates(["row"]) if keep_first else judged, keep_first).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def left(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
