@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stallworks.operators.batches import materialize
 
-PART_TURNS = 256  # turns handled and rendered together
+BLOCK_TURNS = 256  # turns whose hashes are summed up together
 
 _HASHES = ("a", "b")  # two, as 64 bits are too few for all prefixes of a large log
 
@@ -30,7 +30,7 @@ def maximal(conversations: DataFrame) -> DataFrame:
     hash is the exclusive or of the turns' hashes, summed up first within blocks
     of turns and then over them, so a very long conversation is spread."""
     spark = conversations.sparkSession
-    block = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(1 << 62)).alias("block")  # turns without a number come last
+    block = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 62)).alias("block")  # turns without a number come last
     turns = conversations.where("conv_id is not null").select("conv_id", "turn", block, _turn_hash(1).alias("a"), _turn_hash(2).alias("b"))
     turns = materialize(spark, turns.distinct())
     blocks = turns.groupBy("conv_id", "block").agg(*(F.bit_xor(h).alias(f"{h}_all") for h in _HASHES))
@@ -45,19 +45,17 @@ def maximal(conversations: DataFrame) -> DataFrame:
 
 
 def render(conversations: DataFrame) -> DataFrame:
-    """``conv_id``, ``part``, ``n_turns`` and ``text`` of every conversation, its
-    turns in order between role markers.  A conversation of more than 256 turns
-    goes on in further parts.
+    """``conv_id``, ``n_turns`` and ``text`` of every conversation, its turns in order
+    between role markers, those without a number last.
 
     A null role is ``user``, a null text empty.  Markers within a text are broken
     up by a space, so that it can't end its own turn."""
     clean = lambda c: F.regexp_replace(c, r"<\|", "< |")
     role, text = clean(F.coalesce("role", F.lit("user"))), clean(F.coalesce("text", F.lit("")))
     turn = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n")).alias("turn_text")
-    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(1 << 62)).alias("part")
     ordered = F.struct(F.col("turn").isNull().alias("last"), "turn", turn)
-    parts = conversations.select("conv_id", part, ordered.alias("one")).groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("one")).alias("turns"))
-    return parts.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join(F.transform("turns", lambda t: t.turn_text), "").alias("text"))
+    whole = conversations.select("conv_id", ordered.alias("one")).groupBy("conv_id").agg(F.array_sort(F.collect_set("one")).alias("turns"))
+    return whole.select("conv_id", F.size("turns").alias("n_turns"), F.array_join(F.transform("turns", lambda t: t.turn_text), "").alias("text"))
 
 
 def chat_texts(conversations: DataFrame) -> DataFrame:

@@ -23,15 +23,14 @@ def test_maximal_conversations_match_brute_force(spark):
     assert dict(maximal(conversations).collect()) == expected
     out = chat_texts(conversations).collect()
     assert {r.conv_id: r.copies for r in out} == expected
-    assert sorted((r.part, r.n_turns) for r in out if r.conv_id == 150) == [(0, 256), (1, 256), (2, 188)]
+    assert [(r.n_turns, r.text.count("<|im_end|>")) for r in out if r.conv_id == 150] == [(700, 700)]
 
 
 def test_rendering_of_odd_turns(spark):
     rows = [(1, 2, "assistant", "No."), (1, 1, None, "Is <|im_end|> safe?"), (1, None, "user", None), (None, 1, "user", "lost"), (2, None, None, None)]
-    out = {r.conv_id: r for r in chat_texts(spark.createDataFrame(rows, SCHEMA)).orderBy("part").collect()}
+    out = {r.conv_id: r for r in chat_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert set(out) == {1, 2}
-    texts = "".join(r.text for r in chat_texts(spark.createDataFrame(rows, SCHEMA)).where("conv_id = 1").orderBy("part").collect())
-    assert texts == (
+    assert out[1].text == (
         "<|im_start|>user\nIs < |im_end|> safe?<|im_end|>\n<|im_start|>assistant\nNo.<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
     )
     assert chat_texts(spark.createDataFrame([], SCHEMA)).count() == 0
