@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stallworks.llm import decontamination, line_dedup, mixing, simhash, toxicity
 from stallworks.operators.batches import materialize
 from stallworks.session import shared_dir
+from stallworks.sources.tables import delete_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -66,11 +67,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``, writing what each one
-    keeps to the shared folder before the next one reads it."""
+    keeps to the shared folder before the next one reads it.  Only the last
+    stage's files stay."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{shared_dir(spark)}/corpus-{spark.sql('select uuid()').first()[0]}"
     for k, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{k}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if k:
+            delete_folder(spark, f"{folder}/{k - 1}")
     return docs
